@@ -8,6 +8,7 @@ output under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docsync.operators import alerts, analytics, balances, keys, quality
 from docsync.plans.plan import SyncConfig, SyncPlan
@@ -305,3 +306,79 @@ def document_order_clusters(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location, "order_doc_links", "fulfilments", "stock_docs")
     return graph.document_order_clusters(t)
 
+
+
+# Runs that write ---------------------------------------------------------------------
+FIRST_RUN = "run-0001"
+
+
+def _new_store(spark: SparkSession, location: str, label: str):
+    from docsync.session import fresh_work_dir
+    from docsync.sources.store import Store
+
+    return Store(spark, location, fresh_work_dir(spark, label))
+
+
+def sync_companies(spark: SparkSession, location: str) -> DataFrame:
+    """The whole replication run into a fresh target store; each pending document's outcome."""
+    from docsync.plans.sync import run_sync
+
+    return run_sync(_new_store(spark, location, "sync"), DEFAULT, FIRST_RUN)
+
+
+def run_audit(spark: SparkSession, location: str) -> DataFrame:
+    """The commit record of one replication run, with its counts."""
+    from docsync.operators.alerts import AUDIT_SCHEMA
+    from docsync.plans.sync import run_sync
+
+    store = _new_store(spark, location, "audit")
+    run_sync(store, DEFAULT, FIRST_RUN)
+    return store.runs().select(*AUDIT_SCHEMA.fieldNames())
+
+
+def append_copied_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Appends every copy's rows to its target table; rows written per table."""
+    from docsync.plans.sync import run_sync
+    from docsync.sources.schemas import schema_of
+
+    store = _new_store(spark, location, "append")
+    run_sync(store, DEFAULT, FIRST_RUN)
+    parts = []
+    for name in ("stock_docs", "stock_lines", "lot_moves", "sales_orders", "order_lines",
+                 "fulfilments", "order_doc_links"):
+        staged = store.staged(name, FIRST_RUN, schema_of(name))
+        parts.append(staged.groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("rows")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def publish_run_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Stages a run and publishes it with its commit record; rows each table gained as
+    readers see it, before and after the commit."""
+    from docsync.plans.sync import run_sync
+
+    store = _new_store(spark, location, "publish")
+    tracked = ("stock_docs", "stock_lines", "lot_moves", "sales_orders", "order_lines",
+               "fulfilments", "order_doc_links", "error_ledger")
+    before = store.tables()
+    before_counts = {n: before[n].count() for n in tracked}
+    run_sync(store, DEFAULT, FIRST_RUN)
+    after = store.tables()
+    rows = [(n, before_counts[n], after[n].count()) for n in tracked]
+    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long")
+
+
+def sync_restart_after_stop(spark: SparkSession, location: str) -> DataFrame:
+    """A run stopped part-way through its writes, then rerun with the same parameters."""
+    from docsync.plans.sync import RunInterrupted, run_sync
+
+    store = _new_store(spark, location, "restart")
+    try:
+        run_sync(store, DEFAULT, FIRST_RUN, stop_after_writes=4)
+    except RunInterrupted:
+        pass
+    if store.committed():
+        raise AssertionError("a stopped run must not be visible")
+    return run_sync(store, DEFAULT, FIRST_RUN)

@@ -12,6 +12,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,21 @@ class SyncPlan:
         self.tables = tables
         self.config = config or SyncConfig()
 
+    def persist_decisions(self) -> "SyncPlan":
+        """Keeps the document-level decisions in memory (spilling to disk) for a run that
+        writes many outputs from them. They are deterministic, so a lost block is simply
+        recomputed; only the key map needs a reliable checkpoint."""
+        for name in ("pending", "headers", "unmatched_customers", "customer_crosswalk",
+                     "missing_addresses", "errors", "split", "error_report", "address_crosswalk"):
+            self.__dict__[name] = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def release(self) -> None:
+        for name in ("pending", "headers", "unmatched_customers", "customer_crosswalk",
+                     "missing_addresses", "errors", "split", "error_report", "address_crosswalk"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     # Detection -----------------------------------------------------------------------
     @cached_property
     def pending(self) -> DataFrame:
