@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsync.functions.text import signed_qty, text_key
+from docsync.sources.schemas import ROW_ID, unique_rows
 from docsync.sources.tables import Tables
 
 STOCK_KEY = ["item_code", "warehouse_code"]
 LOT_KEY = ["item_code", "warehouse_code", "lot_no"]
 
+# Columns each balance reads from the movement tables.
+LINE_COLS = [*STOCK_KEY, "direction", "qty"]
+LINE_REF_COLS = ["internal_type", "internal_no", "line_no", "direction"]
+MOVE_COLS = ["internal_type", "internal_no", "line_no", *LOT_KEY, "qty"]
+
 
 def affected_items(km: DataFrame, tables: Tables) -> DataFrame:
     """Distinct non-NULL item codes on the source lines of accepted documents."""
@@ -31,6 +37,10 @@ def affected_items(km: DataFrame, tables: Tables) -> DataFrame:
     return touched.select("item_code").distinct()
 
 
+def _project(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
+    return df.select(*ROW_ID[name], *cols)
+
+
 def signed_balance(lines: DataFrame, keys: list[str]) -> DataFrame:
     """Signed quantity per key; NULL quantities are skipped and an all-NULL group is NULL."""
     return lines.groupBy(*keys).agg(F.sum(signed_qty("direction", "qty")).alias("qty"))
@@ -44,9 +54,15 @@ def _only_items(df: DataFrame, items: DataFrame) -> DataFrame:
 def recompute_stock_balances(target_lines: DataFrame, copied_lines: DataFrame,
                              items: DataFrame) -> DataFrame:
     """Stock on hand of the affected items in every warehouse where they have lines, over
-    the target's history plus the lines being copied (exact repeats once)."""
-    lines = target_lines.unionByName(copied_lines).distinct()
-    return signed_balance(_only_items(lines, items), STOCK_KEY)
+    the target's history plus the lines being copied (exact repeats once).
+
+    Copied lines carry new ids, so one deduplication after the item filter covers both.
+    """
+    both = _project(target_lines, "stock_lines", LINE_COLS).unionByName(
+        _project(copied_lines, "stock_lines", LINE_COLS)
+    )
+    lines = unique_rows(_only_items(both, items), "stock_lines", LINE_COLS)
+    return signed_balance(lines, STOCK_KEY)
 
 
 def signed_lot_moves(moves: DataFrame, lines: DataFrame, company: bool = False) -> DataFrame:
@@ -75,8 +91,16 @@ def signed_lot_moves(moves: DataFrame, lines: DataFrame, company: bool = False)
 def recompute_lot_balances(target_moves: DataFrame, copied_moves: DataFrame, target_lines: DataFrame,
                            copied_lines: DataFrame, items: DataFrame) -> DataFrame:
     """Stock on hand by lot for the affected items, each move signed by its stock line."""
-    moves = _only_items(target_moves.unionByName(copied_moves).distinct(), items)
-    lines = target_lines.unionByName(copied_lines).distinct()
+    moves = _project(target_moves, "lot_moves", MOVE_COLS).unionByName(
+        _project(copied_moves, "lot_moves", MOVE_COLS)
+    )
+    moves = unique_rows(_only_items(moves, items), "lot_moves", MOVE_COLS)
+    lines = unique_rows(
+        _project(target_lines, "stock_lines", LINE_REF_COLS).unionByName(
+            _project(copied_lines, "stock_lines", LINE_REF_COLS)
+        ),
+        "stock_lines", LINE_REF_COLS,
+    )
     signed = signed_lot_moves(moves, lines)
     return signed.groupBy(*LOT_KEY).agg(F.sum("signed").alias("qty"))
 
@@ -107,7 +131,7 @@ def apply_balances(current: DataFrame, computed: DataFrame, keys: list[str],
 
 def stock_balance_snapshot(lines: DataFrame) -> DataFrame:
     """Stock on hand per company, item and warehouse over all lines, with line counts."""
-    distinct = lines.distinct()
+    distinct = unique_rows(lines, "stock_lines", LINE_COLS)
     return distinct.groupBy("company", *STOCK_KEY).agg(
         F.sum(signed_qty("direction", "qty")).alias("qty"),
         F.count(F.lit(1)).alias("lines"),
@@ -116,7 +140,9 @@ def stock_balance_snapshot(lines: DataFrame) -> DataFrame:
 
 def lot_balance_snapshot(moves: DataFrame, lines: DataFrame) -> DataFrame:
     """Stock on hand per company, item, warehouse and lot over all lot moves."""
-    signed = signed_lot_moves(moves.distinct(), lines.distinct(), company=True)
+    signed = signed_lot_moves(
+        unique_rows(moves, "lot_moves", MOVE_COLS), unique_rows(lines, "stock_lines", LINE_REF_COLS), company=True
+    )
     return signed.groupBy("company", *LOT_KEY).agg(F.sum("signed").alias("qty"))
 
 
@@ -130,7 +156,7 @@ def dated_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     dates = headers.groupBy(
         "company", text_key("internal_type").alias("h_type"), text_key("internal_no").alias("h_no")
     ).agg(F.min("doc_date").alias("doc_date"))
-    d = lines.distinct()
+    d = unique_rows(lines, "stock_lines", ["internal_type", "internal_no", *LINE_COLS])
     joined = d.join(
         dates.withColumnRenamed("company", "h_company"),
         (d["company"] == F.col("h_company"))
@@ -178,8 +204,8 @@ def running_stock_balance(daily: DataFrame) -> DataFrame:
 def lot_line_mismatch(lines: DataFrame, moves: DataFrame) -> DataFrame:
     """Line keys whose lot moves do not add up to the line quantity."""
     key = ["company", "internal_type", "internal_no", "line_no"]
-    lot = moves.distinct().groupBy(*key).agg(F.sum("qty").alias("lot_qty"))
-    line = lines.distinct().groupBy(*key).agg(F.sum("qty").alias("line_qty"))
+    lot = unique_rows(moves, "lot_moves", [*key, "qty"]).groupBy(*key).agg(F.sum("qty").alias("lot_qty"))
+    line = unique_rows(lines, "stock_lines", [*key, "qty"]).groupBy(*key).agg(F.sum("qty").alias("line_qty"))
     joined = lot.join(line, key, "left")
     return joined.filter(
         F.col("line_qty").isNull() | (F.col("line_qty") != F.col("lot_qty"))

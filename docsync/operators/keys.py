@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,21 +35,24 @@ def target_counters(tables: Tables) -> DataFrame:
     )
 
 
-def assign_internal_numbers(tables: Tables, accepted: DataFrame) -> DataFrame:
+def assign_internal_numbers(tables: Tables, accepted: DataFrame,
+                            carry: Sequence[str] = ()) -> DataFrame:
     """Continues each target counter without gaps for the accepted documents.
 
     Documents of a type are numbered in order of source internal number, then book, then
     document number: the target maximum (0 if none) plus 1, 2, ... written with eight
     digits. A number past 99999999 fails the job rather than wrapping or truncating.
-    Also returns ``seq`` (the rank within the type) and ``c_type`` (the type's key).
+    Also returns ``seq`` (the rank within the type), ``c_type`` (the type's key) and the
+    ``carry`` columns of ``accepted``.
     """
-    docs = accepted.select(*HEADER_KEY).withColumn("c_type", text_key("internal_type"))
+    docs = accepted.select(*HEADER_KEY, *carry).withColumn("c_type", text_key("internal_type"))
     numbered = number_rows(docs, ["internal_no", "book", "doc_no"], ["c_type"])
     counters = target_counters(tables)
     joined = join_same(numbered, counters, ["c_type"], "left")
     n = F.coalesce(F.col("max_no"), F.lit(0)) + F.col("seq")
     return joined.select(
         *HEADER_KEY,
+        *carry,
         "c_type",
         "seq",
         F.when(
@@ -77,12 +82,20 @@ def new_doc_ids(tables: Tables, numbered: DataFrame) -> DataFrame:
 def document_key_map(tables: Tables, split: DataFrame, crosswalk: DataFrame,
                      addresses: DataFrame) -> DataFrame:
     """One row per accepted document: its source keys and the target's internal number,
-    customer, address and header id. Materialised, so every consumer reads the same map."""
-    accepted = split.filter(F.col("accepted"))
-    numbered = new_doc_ids(tables, assign_internal_numbers(tables, accepted))
-    km = join_same(numbered, crosswalk.select(*DOC_KEY, "target_customer_code"), DOC_KEY, "inner")
-    km = join_same(km, addresses.select(*DOC_KEY, "target_address_id"), DOC_KEY, "inner")
-    return km.select(*KEY_MAP_COLUMNS).checkpoint(eager=True)
+    customer, address and header id.
+
+    The crosswalks are joined before numbering, so the one reliable checkpoint taken while
+    numbering holds the whole map; what follows it (the per-type offsets and the id base)
+    is computed from that checkpoint, so every consumer reads the same values. Both
+    crosswalks hold at most one row per document and are joined ``left``, so the numbered
+    rows are exactly the accepted documents.
+    """
+    accepted = split.filter(F.col("accepted")).select(*HEADER_KEY)
+    km = join_same(accepted, crosswalk.select(*DOC_KEY, "target_customer_code"), DOC_KEY, "left")
+    km = join_same(km, addresses.select(*DOC_KEY, "target_address_id"), DOC_KEY, "left")
+    carry = ["target_customer_code", "target_address_id"]
+    numbered = new_doc_ids(tables, assign_internal_numbers(tables, km, carry))
+    return numbered.select(*KEY_MAP_COLUMNS)
 
 
 def internal_number_capacity(tables: Tables) -> DataFrame:

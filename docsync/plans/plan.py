@@ -2,8 +2,8 @@
 
 A :class:`SyncPlan` wires the operators together once. Each property is built on first
 use and reused by every later step, so the discovery and validation plans are declared
-once however many outputs read them. Only the key map is materialised, because every
-copy must see the same new numbers.
+once however many outputs read them. Only the numbered key map is checkpointed, because
+every copy must see the same new numbers.
 """
 
 from __future__ import annotations
@@ -46,13 +46,15 @@ class SyncPlan:
         writes many outputs from them. They are deterministic, so a lost block is simply
         recomputed; only the key map needs a reliable checkpoint."""
         for name in ("pending", "headers", "unmatched_customers", "customer_crosswalk",
-                     "missing_addresses", "errors", "split", "error_report", "address_crosswalk"):
+                     "missing_addresses", "errors", "split", "error_report", "address_crosswalk",
+                     "key_map"):
             self.__dict__[name] = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def release(self) -> None:
         for name in ("pending", "headers", "unmatched_customers", "customer_crosswalk",
-                     "missing_addresses", "errors", "split", "error_report", "address_crosswalk"):
+                     "missing_addresses", "errors", "split", "error_report", "address_crosswalk",
+                     "key_map"):
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 

@@ -8,6 +8,7 @@ column or another type fails at load time instead of producing NULLs downstream.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -167,3 +168,27 @@ def schema_of(name: str) -> StructType:
 
 def column_names(name: str) -> list[str]:
     return [f.name for f in schema_of(name).fields]
+
+
+# Row identity of the extracted tables: rows equal in these columns are repeats of one
+# extracted row, so deduplicating on them equals deduplicating whole rows.
+ROW_ID: dict[str, list[str]] = {
+    "stock_docs": ["company", "doc_id"],
+    "stock_lines": ["company", "line_id"],
+    "lot_moves": ["company", "lot_move_id"],
+    "sales_orders": ["company", "order_id"],
+    "order_lines": ["company", "order_line_id"],
+    "fulfilments": ["company", "fulfilment_id"],
+    "order_doc_links": ["company", "link_id"],
+    "customers": ["company", "customer_id"],
+}
+
+
+def unique_rows(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
+    """One row per extracted row of table ``name``, keeping only its id and ``cols``.
+
+    Projecting before deduplicating lets the scan read only these columns and keeps the
+    shuffle narrow, where a whole-row ``distinct`` would carry every column.
+    """
+    key = ROW_ID[name]
+    return df.select(*key, *[c for c in cols if c not in key]).dropDuplicates(key)

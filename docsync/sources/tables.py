@@ -8,7 +8,7 @@ files are sorted or partitioned by company.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +21,21 @@ class SchemaMismatch(ValueError):
 
 
 class Tables:
-    """Named DataFrames of both companies, with helpers to pick one company."""
+    """Named DataFrames of both companies, with helpers to pick one company.
 
-    def __init__(self, frames: Mapping[str, DataFrame]):
+    A value may also be a function that reads the table; it is called on first use, so a
+    job that needs three tables reads three schemas, not all of them.
+    """
+
+    def __init__(self, frames: Mapping[str, DataFrame | Callable[[], DataFrame]]):
         self._frames = dict(frames)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._frames[name]
+        value = self._frames[name]
+        if not isinstance(value, DataFrame):
+            value = value()
+            self._frames[name] = value
+        return value
 
     def __contains__(self, name: str) -> bool:
         return name in self._frames
@@ -36,14 +44,14 @@ class Tables:
         return list(self._frames)
 
     def of(self, name: str, company: str) -> DataFrame:
-        return self._frames[name].filter(F.col("company") == F.lit(company))
+        return self[name].filter(F.col("company") == F.lit(company))
 
     def source(self, name: str) -> DataFrame:
         return self.of(name, SOURCE)
 
     def target(self, name: str) -> DataFrame:
         if name == "error_ledger":
-            return self._frames[name]
+            return self[name]
         return self.of(name, TARGET)
 
     def replace(self, **frames: DataFrame) -> "Tables":
@@ -82,6 +90,7 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 def load_tables(
     spark: SparkSession, location: str, names: Iterable[str] | None = None
 ) -> Tables:
-    """Reads the named tables (all extracted tables by default) from ``location``."""
+    """The named tables (all extracted tables by default) at ``location``, each read and
+    checked on first use."""
     wanted = list(names) if names is not None else list(SCHEMAS)
-    return Tables({n: read_table(spark, location, n) for n in wanted})
+    return Tables({n: (lambda n=n: read_table(spark, location, n)) for n in wanted})
