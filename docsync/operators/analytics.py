@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docsync.functions.joins import join_same
 from docsync.functions.text import is_code, text_key
 from docsync.operators.detect import DOC_KEY, HEADER_KEY
+from docsync.sources.schemas import ROW_ID, unique_rows
 from docsync.sources.tables import Tables
 
 
@@ -58,6 +59,26 @@ def replication_lag(tables: Tables, doc_type: str = "REM") -> DataFrame:
     )
 
 
+def missing_items_all(tables: Tables) -> DataFrame:
+    """Item codes on any source line that the target item master lacks, with the number
+    of distinct lines and documents that use each.
+
+    The anti join against the item master runs before the deduplication, so only lines of
+    missing items are shuffled; the counts are partial aggregates, so an item on a large
+    share of all lines reaches the final step as one row per task.
+    """
+    known = tables.target("articles").select(text_key("item_code").alias("m_code")).distinct()
+    lines = tables.source("stock_lines").filter(F.col("item_code").isNotNull()).select(
+        "company", "line_id", "item_code", "internal_type", "internal_no"
+    )
+    missing = lines.join(known, text_key(lines["item_code"]) == known["m_code"], "left_anti")
+    distinct = missing.dropDuplicates(ROW_ID["stock_lines"])
+    return distinct.groupBy("item_code").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("internal_type", "internal_no").alias("documents"),
+    )
+
+
 def approx_distinct_items_per_warehouse(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct items per company and warehouse."""
     return lines.groupBy("company", "warehouse_code").agg(
@@ -163,8 +184,10 @@ def customer_namesakes(tables: Tables) -> DataFrame:
 def order_line_fulfilment(order_lines: DataFrame, fulfilments: DataFrame) -> DataFrame:
     """Ordered, delivered and outstanding quantity per order line key."""
     key = ["company", "order_book", "order_no", "order_line_no"]
-    ordered = order_lines.distinct().groupBy(*key).agg(F.sum("qty_ordered").alias("qty_ordered"))
-    delivered = fulfilments.distinct().groupBy(
+    ordered = unique_rows(order_lines, "order_lines", [*key, "qty_ordered"]).groupBy(*key).agg(
+        F.sum("qty_ordered").alias("qty_ordered")
+    )
+    delivered = unique_rows(fulfilments, "fulfilments", [*key, "qty"]).groupBy(
         F.col("company").alias("f_company"), F.col("order_book").alias("f_book"),
         text_key("order_no").alias("f_no"), F.col("order_line_no").alias("f_line"),
     ).agg(F.sum("qty").alias("delivered"))
@@ -183,7 +206,7 @@ def order_line_fulfilment(order_lines: DataFrame, fulfilments: DataFrame) -> Dat
 def order_backlog_by_customer(fulfilment: DataFrame, order_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Outstanding quantity and value per company and customer."""
     open_lines = fulfilment.filter(F.col("outstanding") > 0)
-    cust = orders.distinct().groupBy(
+    cust = unique_rows(orders, "sales_orders", ["order_book", "order_no", "order_id", "customer_code"]).groupBy(
         F.col("company").alias("o_company"), F.col("order_book").alias("o_book"), text_key("order_no").alias("o_no")
     ).agg(F.max_by("customer_code", "order_id").alias("customer_code"))
     price = order_lines.groupBy(
@@ -202,7 +225,9 @@ def order_backlog_by_customer(fulfilment: DataFrame, order_lines: DataFrame, ord
         & (text_key(j["order_no"]) == price["p_no"]) & (j["order_line_no"] == price["p_line"]),
         "left",
     )
-    value = F.col("outstanding").cast("decimal(38,7)") * F.col("unit_price")
+    # Operands narrow enough that the product keeps all 14 decimal places; the sum is
+    # rounded to 7 places once, at the end.
+    value = F.col("outstanding").cast("decimal(20,7)") * F.col("unit_price").cast("decimal(18,7)")
     return j.groupBy("company", "customer_code").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("outstanding").cast("decimal(38,7)").alias("qty"),

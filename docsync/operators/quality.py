@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsync.functions.text import text_key
-from docsync.sources.schemas import NEVER_NULL
+from docsync.sources.schemas import NEVER_NULL, ROW_ID, unique_rows
 from docsync.sources.tables import Tables
 
 
@@ -76,7 +76,9 @@ def _flag(df: DataFrame, keys: DataFrame, cond_fn, flag: str) -> DataFrame:
 
 def orphan_fulfilments(tables: Tables) -> DataFrame:
     """Distinct fulfilments without an order line or without a stock line."""
-    ful = tables["fulfilments"].distinct()
+    ful = unique_rows(tables["fulfilments"], "fulfilments", [
+        "order_book", "order_no", "order_line_no", "internal_type", "internal_no", "line_no",
+    ])
     ol = tables["order_lines"].select(
         F.col("company").alias("o_company"), F.col("order_book").alias("o_book"),
         text_key("order_no").alias("o_no"), F.col("order_line_no").alias("o_line"),
@@ -96,15 +98,15 @@ def orphan_fulfilments(tables: Tables) -> DataFrame:
 
 def orphan_document_references(tables: Tables) -> DataFrame:
     """Distinct headers whose customer or delivery address is not in their own company."""
-    heads = tables["stock_docs"].distinct()
+    heads = unique_rows(tables["stock_docs"], "stock_docs", ["customer_code", "address_id"])
     cust = tables["customers"].select(
-        F.col("company").alias("c_company"), text_key("customer_code").alias("c_code")
+        F.col("company").alias("c_company"), F.col("customer_code").alias("c_code")
     ).distinct()
     addr = tables["delivery_addresses"].select(
         F.col("company").alias("a_company"), F.col("address_id").alias("a_id")
     ).distinct()
     flagged = _flag(heads, cust, lambda d, k: (d["company"] == k["c_company"])
-                    & (text_key(d["customer_code"]) == k["c_code"]), "bad_customer")
+                    & (d["customer_code"] == k["c_code"]), "bad_customer")
     flagged = _flag(flagged, addr, lambda d, k: (d["company"] == k["a_company"])
                     & (d["address_id"] == k["a_id"]), "bad_address")
     return flagged.filter(F.col("bad_customer") | F.col("bad_address")).select(
@@ -118,7 +120,7 @@ LINE_PROBLEMS = ["null_item", "null_qty", "negative_qty", "bad_direction"]
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines with at least one problem, with the list of problems in order."""
-    d = lines.distinct()
+    d = lines.dropDuplicates(ROW_ID["stock_lines"])
     checks = [
         F.when(F.col("item_code").isNull(), F.lit("null_item")),
         F.when(F.col("qty").isNull(), F.lit("null_qty")),
@@ -129,9 +131,16 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     return flagged.filter(F.size("reasons") > 0)
 
 
+def write_quarantine(flagged: DataFrame, path: str) -> DataFrame:
+    """Writes the quarantined lines, with their reasons, as a table of their own at ``path``
+    and returns that table as written."""
+    flagged.write.mode("errorifexists").parquet(path)
+    return flagged.sparkSession.read.parquet(path)
+
+
 def conflicting_headers(headers: DataFrame) -> DataFrame:
     """Business or internal keys held by two or more different headers of a company."""
-    d = headers.distinct()
+    d = unique_rows(headers, "stock_docs", ["book", "doc_type", "doc_no", "internal_type", "internal_no"])
     business = d.select(
         "company", F.lit("business").alias("key_kind"),
         F.concat_ws("|", F.coalesce(F.col("book").cast("string"), F.lit("")),

@@ -405,3 +405,171 @@ FROM all_moves m JOIN all_lines l
  AND l.line_no = m.line_no
 WHERE EXISTS (SELECT 1 FROM affected a WHERE rtrim(a.item_code) = rtrim(m.item_code))
 GROUP BY m.item_code, m.warehouse_code, m.lot_no""")
+
+
+# Movement and order reports -----------------------------------------------------------
+_DISTINCT_LINES = "(SELECT DISTINCT * FROM stock_lines)"
+_DISTINCT_MOVES = "(SELECT DISTINCT * FROM lot_moves)"
+
+STOCK_BALANCE_SNAPSHOT = f"""
+SELECT company, item_code, warehouse_code,
+       sum(CASE WHEN direction IS NOT DISTINCT FROM 'E' THEN qty ELSE -qty END) AS qty,
+       count(*) AS lines
+FROM {_DISTINCT_LINES} l
+GROUP BY company, item_code, warehouse_code"""
+
+NEGATIVE_STOCK = f"""
+SELECT company, item_code, warehouse_code, qty
+FROM ({STOCK_BALANCE_SNAPSHOT}) s
+WHERE qty < 0"""
+
+LOT_BALANCE_SNAPSHOT = f"""
+SELECT m.company, m.item_code, m.warehouse_code, m.lot_no,
+       sum(CASE WHEN l.direction IS NOT DISTINCT FROM 'E' THEN m.qty ELSE -m.qty END) AS qty
+FROM {_DISTINCT_MOVES} m JOIN {_DISTINCT_LINES} l
+  ON l.company = m.company AND l.internal_type = m.internal_type AND l.internal_no = m.internal_no
+ AND l.line_no = m.line_no
+GROUP BY m.company, m.item_code, m.warehouse_code, m.lot_no"""
+
+LOT_LINE_MISMATCH = f"""
+SELECT m.company, m.internal_type, m.internal_no, m.line_no, l.line_qty, m.lot_qty
+FROM (SELECT company, internal_type, internal_no, line_no, sum(qty) AS lot_qty
+      FROM {_DISTINCT_MOVES} GROUP BY ALL) m
+LEFT JOIN (SELECT company, internal_type, internal_no, line_no, sum(qty) AS line_qty
+           FROM {_DISTINCT_LINES} GROUP BY ALL) l
+  ON l.company = m.company AND l.internal_type = m.internal_type AND l.internal_no = m.internal_no
+ AND l.line_no = m.line_no
+WHERE l.line_qty IS NULL OR l.line_qty <> m.lot_qty"""
+
+DAILY_STOCK_MOVEMENT = f"""
+SELECT company, item_code, warehouse_code, day,
+       coalesce(qty_in, 0) AS qty_in, coalesce(qty_out, 0) AS qty_out,
+       coalesce(qty_in, 0) - coalesce(qty_out, 0) AS net
+FROM (
+  SELECT l.company, l.item_code, l.warehouse_code, CAST(h.doc_date AS DATE) AS day,
+         sum(CASE WHEN l.direction IS NOT DISTINCT FROM 'E' THEN l.qty END) AS qty_in,
+         sum(CASE WHEN l.direction IS NOT DISTINCT FROM 'E' THEN NULL ELSE l.qty END) AS qty_out
+  FROM {_DISTINCT_LINES} l
+  JOIN (SELECT company, internal_type, internal_no, min(doc_date) AS doc_date
+        FROM stock_docs GROUP BY ALL) h
+    ON h.company = l.company AND h.internal_type = l.internal_type AND h.internal_no = l.internal_no
+  WHERE l.qty IS NOT NULL
+  GROUP BY ALL
+)"""
+
+RUNNING_STOCK_BALANCE = f"""
+SELECT company, item_code, warehouse_code, day, net,
+       sum(net) OVER (PARTITION BY company, item_code, warehouse_code ORDER BY day
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+FROM ({DAILY_STOCK_MOVEMENT})"""
+
+ORDER_LINE_FULFILMENT = """
+SELECT o.company, o.order_book, o.order_no, o.order_line_no, o.qty_ordered,
+       coalesce(f.qty, 0) AS qty_delivered, o.qty_ordered - coalesce(f.qty, 0) AS outstanding
+FROM (SELECT company, order_book, order_no, order_line_no, sum(qty_ordered) AS qty_ordered
+      FROM (SELECT DISTINCT * FROM order_lines) GROUP BY ALL) o
+LEFT JOIN (SELECT company, order_book, order_no, order_line_no, sum(qty) AS qty
+           FROM (SELECT DISTINCT * FROM fulfilments) GROUP BY ALL) f
+  ON f.company = o.company AND f.order_book = o.order_book AND f.order_no = o.order_no
+ AND f.order_line_no = o.order_line_no"""
+
+ORDER_BACKLOG_BY_CUSTOMER = f"""
+SELECT s.customer_code AS customer_code, b.company, count(*) AS lines, sum(b.outstanding) AS qty,
+       CAST(sum(b.outstanding * p.unit_price) AS DECIMAL(38,7)) AS value
+FROM ({ORDER_LINE_FULFILMENT}) b
+JOIN (SELECT company, order_book, order_no, arg_max(customer_code, order_id) AS customer_code
+      FROM sales_orders GROUP BY ALL) s
+  ON s.company = b.company AND s.order_book = b.order_book AND s.order_no = b.order_no
+JOIN (SELECT company, order_book, order_no, order_line_no, max(unit_price) AS unit_price
+      FROM order_lines GROUP BY ALL) p
+  ON p.company = b.company AND p.order_book = b.order_book AND p.order_no = b.order_no
+ AND p.order_line_no = b.order_line_no
+WHERE b.outstanding > 0
+GROUP BY b.company, s.customer_code"""
+
+MISSING_ITEMS_ALL = """
+SELECT item_code, count(*) AS lines, count(DISTINCT (internal_type, internal_no)) AS documents
+FROM (SELECT DISTINCT * FROM stock_lines) l
+WHERE company = 'B' AND item_code IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM articles a WHERE a.company = 'A' AND rtrim(a.item_code) = rtrim(l.item_code))
+GROUP BY item_code"""
+
+
+
+# Data quality ---------------------------------------------------------------------------
+def _surplus(table: str) -> str:
+    """Rows minus distinct rows per company of one table; grouping by every column makes
+    equal rows, NULL equal to NULL, one group."""
+    company = "CAST(NULL AS VARCHAR)" if table == "error_ledger" else "company"
+    return (
+        f"SELECT '{table}' AS table_name, company, CAST(sum(n) - count(*) AS BIGINT) AS surplus\n"
+        f"FROM (SELECT {company} AS company, n FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL))\n"
+        f"GROUP BY company"
+    )
+
+
+EXACT_DUPLICATE_ROWS = "\nUNION ALL\n".join(
+    _surplus(t) for t in ("stock_docs", "stock_lines", "lot_moves", "sales_orders", "order_lines",
+                          "fulfilments", "order_doc_links", "customers", "error_ledger")
+)
+
+ORPHAN_STOCK_LINES = """
+SELECT DISTINCT line_id, company, internal_type, internal_no, line_no
+FROM stock_lines l
+WHERE NOT EXISTS (SELECT 1 FROM stock_docs h WHERE h.company = l.company
+                  AND rtrim(h.internal_type) = rtrim(l.internal_type)
+                  AND rtrim(h.internal_no) = rtrim(l.internal_no))"""
+
+ORPHAN_FULFILMENTS = """
+SELECT * FROM (
+  SELECT DISTINCT f.fulfilment_id, f.company,
+         NOT EXISTS (SELECT 1 FROM order_lines o WHERE o.company = f.company AND o.order_book = f.order_book
+                     AND o.order_no = f.order_no AND o.order_line_no = f.order_line_no) AS no_order_line,
+         NOT EXISTS (SELECT 1 FROM stock_lines s WHERE s.company = f.company
+                     AND s.internal_type = f.internal_type AND s.internal_no = f.internal_no
+                     AND s.line_no = f.line_no) AS no_stock_line
+  FROM fulfilments f)
+WHERE no_order_line OR no_stock_line"""
+
+ORPHAN_DOCUMENT_REFERENCES = """
+SELECT * FROM (
+  SELECT DISTINCT h.doc_id, h.company,
+         h.customer_code IS NULL OR NOT EXISTS (SELECT 1 FROM customers c WHERE c.company = h.company
+                                                AND c.customer_code = h.customer_code) AS bad_customer,
+         h.address_id IS NULL OR NOT EXISTS (SELECT 1 FROM delivery_addresses a WHERE a.company = h.company
+                                             AND a.address_id = h.address_id) AS bad_address
+  FROM stock_docs h)
+WHERE bad_customer OR bad_address"""
+
+QUARANTINE_BAD_LINES = """
+SELECT line_id, company, reasons FROM (
+  SELECT DISTINCT line_id, company,
+         list_filter([CASE WHEN item_code IS NULL THEN 'null_item' END,
+                      CASE WHEN qty IS NULL THEN 'null_qty' END,
+                      CASE WHEN qty < 0 THEN 'negative_qty' END,
+                      CASE WHEN direction IS NULL OR direction NOT IN ('E', 'S') THEN 'bad_direction' END],
+                     lambda x: x IS NOT NULL) AS reasons
+  FROM stock_lines)
+WHERE len(reasons) > 0"""
+
+CONFLICTING_HEADERS = """
+WITH d AS (SELECT DISTINCT * FROM stock_docs),
+k AS (
+  SELECT company, 'business' AS key_kind,
+         concat_ws('|', coalesce(CAST(book AS VARCHAR), ''), coalesce(doc_type, ''), coalesce(doc_no, '')) AS key
+  FROM d
+  UNION ALL
+  SELECT company, 'internal', concat_ws('|', coalesce(internal_type, ''), coalesce(internal_no, '')) FROM d
+)
+SELECT company, key_kind, key, count(*) AS headers FROM k GROUP BY ALL HAVING count(*) >= 2"""
+
+STALE_LEDGER_ENTRIES = """
+SELECT DISTINCT l.book, l.doc_type, l.doc_no, l.alerted_at
+FROM error_ledger l
+WHERE EXISTS (SELECT 1 FROM stock_docs t WHERE t.company = 'A'
+              AND rtrim(t.doc_type) = rtrim(l.doc_type) AND rtrim(t.doc_no) = rtrim(l.doc_no))"""
+
+LEDGER_LATEST_ALERTS = """
+SELECT book, doc_type, doc_no, min(alerted_at) AS first_alert, max(alerted_at) AS last_alert,
+       count(DISTINCT alerted_at) AS alerts
+FROM error_ledger GROUP BY ALL"""

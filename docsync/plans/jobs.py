@@ -223,9 +223,13 @@ def orphan_document_references(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, location: str) -> DataFrame:
-    return quality.quarantine_bad_lines(_tables(spark, location, "stock_lines")["stock_lines"]).select(
-        "line_id", "company", "reasons"
-    )
+    """Sets unfit stock lines aside in a quarantine table of their own (whole lines with
+    their reasons, under the session's work folder) and lists them."""
+    from docsync.session import fresh_work_dir
+
+    flagged = quality.quarantine_bad_lines(_tables(spark, location, "stock_lines")["stock_lines"])
+    written = quality.write_quarantine(flagged, f"{fresh_work_dir(spark, 'quarantine')}/stock_lines")
+    return written.select("line_id", "company", "reasons")
 
 
 def conflicting_headers(spark: SparkSession, location: str) -> DataFrame:
@@ -259,6 +263,10 @@ def replication_lag(spark: SparkSession, location: str) -> DataFrame:
     return analytics.replication_lag(_tables(spark, location, "stock_docs"))
 
 
+def missing_items_all(spark: SparkSession, location: str) -> DataFrame:
+    return analytics.missing_items_all(_tables(spark, location, "stock_lines", "articles"))
+
+
 def approx_distinct_items_per_warehouse(spark: SparkSession, location: str) -> DataFrame:
     return analytics.approx_distinct_items_per_warehouse(_tables(spark, location, "stock_lines")["stock_lines"])
 
