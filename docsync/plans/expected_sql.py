@@ -573,3 +573,97 @@ LEDGER_LATEST_ALERTS = """
 SELECT book, doc_type, doc_no, min(alerted_at) AS first_alert, max(alerted_at) AS last_alert,
        count(DISTINCT alerted_at) AS alerts
 FROM error_ledger GROUP BY ALL"""
+
+
+# Masters, numbering and backlog ----------------------------------------------------------
+_ALL_DIGITS = "regexp_full_match({c}, '[0-9]+')"
+
+CUSTOMER_CROSSWALK_ALL = """
+SELECT s.customer_code AS source_customer_code, max(c.t_code) AS target_customer_code,
+       CAST(count(DISTINCT c.t_code) AS INT) AS n_candidates
+FROM (SELECT DISTINCT customer_code FROM customers WHERE company = 'B') s
+LEFT JOIN (SELECT DISTINCT a.customer_code AS s_code, b.customer_code AS t_code
+           FROM customers a JOIN customers b
+             ON a.company = 'B' AND b.company = 'A' AND rtrim(a.legal_name) = rtrim(b.legal_name)) c
+  ON c.s_code = s.customer_code
+GROUP BY s.customer_code"""
+
+ADDRESS_CROSSWALK_ALL = f"""
+SELECT a.address_id, a.address_code, x.target_customer_code,
+       (SELECT max(t.address_id) FROM delivery_addresses t
+        WHERE t.company = 'A' AND rtrim(t.customer_code) = rtrim(x.target_customer_code)
+          AND rtrim(t.address_code) = rtrim(a.address_code)) AS target_address_id
+FROM delivery_addresses a
+LEFT JOIN ({CUSTOMER_CROSSWALK_ALL}) x ON x.source_customer_code = a.customer_code
+WHERE a.company = 'B'"""
+
+NAME_MATCH_CANDIDATES = f"""
+SELECT DISTINCT s.customer_code AS source_customer_code, t.customer_code AS target_customer_code
+FROM customers s JOIN customers t
+  ON s.company = 'B' AND t.company = 'A' AND lower(trim(s.legal_name)) = lower(trim(t.legal_name))
+WHERE s.customer_code IN (SELECT source_customer_code FROM ({CUSTOMER_CROSSWALK_ALL}) WHERE n_candidates = 0)"""
+
+CUSTOMER_NAMESAKES = """
+SELECT rtrim(legal_name) AS legal_name, count(DISTINCT customer_code) AS n_customers,
+       list_sort(list(DISTINCT customer_code)) AS codes
+FROM customers
+WHERE company = 'A' AND legal_name IS NOT NULL
+GROUP BY 1
+HAVING count(DISTINCT customer_code) >= 2"""
+
+TARGET_NUMBERING_GAPS = f"""
+WITH n AS (
+  SELECT DISTINCT internal_type, CAST(internal_no AS BIGINT) AS n
+  FROM stock_docs WHERE company = 'A' AND {_ALL_DIGITS.format(c="internal_no")}
+),
+s AS (SELECT internal_type, n, lead(n) OVER (PARTITION BY internal_type ORDER BY n) AS nx FROM n)
+SELECT internal_type, n + 1 AS gap_start, nx - 1 AS gap_end, nx - n - 1 AS missing
+FROM s WHERE nx > n + 1"""
+
+INTERNAL_NUMBER_CAPACITY = f"""
+SELECT internal_type, max_no, 99999999 - max_no AS remaining, non_numeric
+FROM (
+  SELECT internal_type,
+         coalesce(max(CASE WHEN {_ALL_DIGITS.format(c="internal_no")} THEN TRY_CAST(internal_no AS BIGINT) END), 0)
+           AS max_no,
+         count(DISTINCT CASE WHEN NOT {_ALL_DIGITS.format(c="internal_no")} THEN internal_no END) AS non_numeric
+  FROM stock_docs WHERE company = 'A' GROUP BY internal_type
+)"""
+
+REPLICATION_LAG = """
+SELECT CAST(date_trunc('month', doc_date) AS DATE) AS month,
+       count(DISTINCT (book, doc_type, doc_no)) AS source_docs,
+       count(DISTINCT CASE WHEN EXISTS (SELECT 1 FROM stock_docs t WHERE t.company = 'A'
+                                        AND rtrim(t.doc_type) = rtrim(h.doc_type)
+                                        AND rtrim(t.doc_no) = rtrim(h.doc_no))
+                           THEN (book, doc_type, doc_no) END) AS replicated
+FROM stock_docs h
+WHERE company = 'B' AND rtrim(doc_type) = 'REM'
+GROUP BY 1"""
+
+_PENDING_HEADER_ROWS = """
+pending_rows AS (
+  SELECT p.book, p.doc_type, p.doc_no, p.internal_type, p.internal_no, h.doc_date, h.entered_at, h.total
+  FROM pending p JOIN stock_docs h
+    ON h.company = 'B' AND h.book IS NOT DISTINCT FROM p.book AND h.doc_type = p.doc_type
+   AND h.doc_no = p.doc_no AND h.internal_type = p.internal_type AND h.internal_no = p.internal_no
+)"""
+
+PENDING_BACKLOG_BY_MONTH = f"""
+WITH {_PENDING}, {_PENDING_HEADER_ROWS},
+per_doc AS (
+  SELECT book, doc_type, doc_no, internal_type, internal_no, min(doc_date) AS doc_date,
+         max(total) AS total, min(entered_at) AS entered_at
+  FROM pending_rows GROUP BY ALL
+)
+SELECT CAST(date_trunc('month', doc_date) AS DATE) AS month, count(*) AS documents, sum(total) AS total,
+       min(entered_at) AS oldest_entered
+FROM per_doc GROUP BY 1"""
+
+LATE_ARRIVING_DOCUMENTS = f"""
+WITH {_PENDING}, {_PENDING_HEADER_ROWS}
+SELECT book, doc_type, doc_no,
+       CAST(max(floor((epoch_us(entered_at) - epoch_us(doc_date)) / 86400000000)) AS INT) AS lag_days
+FROM pending_rows
+WHERE entered_at > doc_date + INTERVAL 30 DAY
+GROUP BY ALL"""

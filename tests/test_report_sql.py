@@ -44,3 +44,24 @@ def test_quality_matches_sql(spark, dataset, name, sql):
     location = data_dir(dataset)
     df = getattr(jobs, name)(spark, location)
     assert_same(df, duck_for(location), sql)
+
+
+MASTERS = [
+    ("customer_crosswalk_all", expected_sql.CUSTOMER_CROSSWALK_ALL),
+    ("address_crosswalk_all", expected_sql.ADDRESS_CROSSWALK_ALL),
+    ("name_match_candidates", expected_sql.NAME_MATCH_CANDIDATES),
+    ("customer_namesakes", expected_sql.CUSTOMER_NAMESAKES),
+    ("target_numbering_gaps", expected_sql.TARGET_NUMBERING_GAPS),
+    ("internal_number_capacity", expected_sql.INTERNAL_NUMBER_CAPACITY),
+    ("replication_lag", expected_sql.REPLICATION_LAG),
+    ("pending_backlog_by_month", expected_sql.PENDING_BACKLOG_BY_MONTH),
+    ("late_arriving_documents", expected_sql.LATE_ARRIVING_DOCUMENTS),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,sql", MASTERS, ids=[c[0] for c in MASTERS])
+def test_masters_and_backlog_match_sql(spark, dataset, name, sql):
+    location = data_dir(dataset)
+    df = getattr(jobs, name)(spark, location)
+    assert_same(df, duck_for(location), sql)
