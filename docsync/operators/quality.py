@@ -160,8 +160,9 @@ def conflicting_headers(headers: DataFrame) -> DataFrame:
 
 def replicated_document_diff(tables: Tables) -> DataFrame:
     """Documents held by both companies whose lines, quantities or totals disagree."""
-    heads = tables["stock_docs"].distinct()
-    lines = tables["stock_lines"].distinct()
+    heads = unique_rows(tables["stock_docs"], "stock_docs",
+                        ["book", "doc_type", "doc_no", "internal_type", "internal_no", "total"])
+    lines = unique_rows(tables["stock_lines"], "stock_lines", ["internal_type", "internal_no", "qty"])
     per_key = lines.groupBy(
         F.col("company").alias("l_company"), text_key("internal_type").alias("l_type"),
         text_key("internal_no").alias("l_no"),

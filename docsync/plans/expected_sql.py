@@ -9,6 +9,8 @@ scale them out.
 
 from __future__ import annotations
 
+from docsync.sources.schemas import NEVER_NULL
+
 # Shared definitions -----------------------------------------------------------------
 _PENDING = """
 pending AS (
@@ -667,3 +669,40 @@ SELECT book, doc_type, doc_no,
 FROM pending_rows
 WHERE entered_at > doc_date + INTERVAL 30 DAY
 GROUP BY ALL"""
+
+REPLICATED_DOCUMENT_DIFF = """
+WITH h AS (SELECT DISTINCT * FROM stock_docs),
+l AS (SELECT DISTINCT * FROM stock_lines),
+hx AS (
+  SELECT h.company, h.book, h.doc_type, h.doc_no, h.total,
+         (SELECT count(*) FROM l WHERE l.company = h.company AND l.internal_type = h.internal_type
+            AND l.internal_no = h.internal_no) AS n_lines,
+         (SELECT sum(l.qty) FROM l WHERE l.company = h.company AND l.internal_type = h.internal_type
+            AND l.internal_no = h.internal_no) AS sum_qty
+  FROM h
+)
+SELECT s.book, s.doc_type, s.doc_no, s.n_lines AS source_lines, t.n_lines AS target_lines,
+       s.sum_qty AS source_qty, t.sum_qty AS target_qty, s.total AS source_total, t.total AS target_total
+FROM hx s JOIN hx t
+  ON s.company = 'B' AND t.company = 'A' AND s.book = t.book AND s.doc_type = t.doc_type AND s.doc_no = t.doc_no
+WHERE s.n_lines <> t.n_lines OR s.sum_qty IS DISTINCT FROM t.sum_qty OR s.total IS DISTINCT FROM t.total"""
+
+# At the default run time (midday) the expiry step leaves the ledger as it is.
+EXPIRE_ERROR_LEDGER = "SELECT book, doc_type, doc_no, alerted_at FROM error_ledger"
+
+
+def _load_counts(table: str) -> str:
+    company = "CAST(NULL AS VARCHAR)" if table == "error_ledger" else "company"
+    bad = " OR ".join(f"{c} IS NULL" for c in NEVER_NULL.get(table, ())) or "FALSE"
+    return (
+        f"SELECT '{table}' AS table_name, {company} AS company, sum(n) AS rows, count(*) AS distinct_rows,\n"
+        f"       sum(CASE WHEN {bad} THEN n ELSE 0 END) AS null_keys\n"
+        f"FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL) GROUP BY 2"
+    )
+
+
+LOAD_COMPANY_TABLES = "\nUNION ALL\n".join(
+    _load_counts(t) for t in ("stock_docs", "stock_lines", "lot_moves", "sales_orders", "order_lines",
+                              "fulfilments", "order_doc_links", "articles", "warehouses", "customers",
+                              "delivery_addresses", "error_ledger")
+)

@@ -200,8 +200,17 @@ REPEATED = [
 
 
 def load_company_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Reads all twelve tables with their declared schemas and counts what was read."""
-    return quality.load_counts(load_tables(spark, location), LOADED)
+    """Reads all twelve tables with their declared schemas (a missing column or another type
+    fails the job), sets rows with NULL in a never-NULL column aside in a quarantine table
+    per table under the session's work folder, and counts what was read."""
+    from docsync.session import fresh_work_dir
+
+    tables = load_tables(spark, location)
+    quarantine = fresh_work_dir(spark, "load-quarantine")
+    for name in LOADED:
+        _, bad = quality.quarantine_null_keys(tables[name], name)
+        bad.write.mode("errorifexists").parquet(f"{quarantine}/{name}")
+    return quality.load_counts(tables, LOADED)
 
 
 def exact_duplicate_rows(spark: SparkSession, location: str) -> DataFrame:

@@ -65,3 +65,18 @@ def test_masters_and_backlog_match_sql(spark, dataset, name, sql):
     location = data_dir(dataset)
     df = getattr(jobs, name)(spark, location)
     assert_same(df, duck_for(location), sql)
+
+
+OTHERS = [
+    ("replicated_document_diff", expected_sql.REPLICATED_DOCUMENT_DIFF),
+    ("expire_error_ledger", expected_sql.EXPIRE_ERROR_LEDGER),
+    ("load_company_tables", expected_sql.LOAD_COMPANY_TABLES),
+]
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,sql", OTHERS, ids=[c[0] for c in OTHERS])
+def test_other_jobs_match_sql(spark, dataset, name, sql):
+    location = data_dir(dataset)
+    df = getattr(jobs, name)(spark, location)
+    assert_same(df, duck_for(location), sql)
