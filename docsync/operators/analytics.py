@@ -93,7 +93,8 @@ def approx_document_total_quantiles(headers: DataFrame, accuracy: int = 10_000)
     and returns one of the group's values with rank error at most ``1/accuracy``.
     """
     q = F.percentile_approx("total", [0.5, 0.9, 0.99], accuracy)
-    return headers.distinct().groupBy("company", "doc_type").agg(q.alias("q")).select(
+    distinct = unique_rows(headers, "stock_docs", ["doc_type", "total"])
+    return distinct.groupBy("company", "doc_type").agg(q.alias("q")).select(
         "company", "doc_type",
         F.col("q")[0].cast("double").alias("p50"),
         F.col("q")[1].cast("double").alias("p90"),
