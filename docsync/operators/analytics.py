@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docsync.functions.joins import join_same
 from docsync.functions.text import is_code, text_key
 from docsync.operators.detect import DOC_KEY, HEADER_KEY
-from docsync.sources.schemas import ROW_ID, unique_rows
+from docsync.sources.schemas import unique_rows
 from docsync.sources.tables import Tables
 
 
@@ -72,7 +72,7 @@ def missing_items_all(tables: Tables) -> DataFrame:
         "company", "line_id", "item_code", "internal_type", "internal_no"
     )
     missing = lines.join(known, text_key(lines["item_code"]) == known["m_code"], "left_anti")
-    distinct = missing.dropDuplicates(ROW_ID["stock_lines"])
+    distinct = missing.distinct()
     return distinct.groupBy("item_code").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("internal_type", "internal_no").alias("documents"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsync.functions.text import text_key
-from docsync.sources.schemas import NEVER_NULL, ROW_ID, unique_rows
+from docsync.sources.schemas import NEVER_NULL, unique_rows
 from docsync.sources.tables import Tables
 
 
@@ -120,7 +120,7 @@ LINE_PROBLEMS = ["null_item", "null_qty", "negative_qty", "bad_direction"]
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines with at least one problem, with the list of problems in order."""
-    d = lines.dropDuplicates(ROW_ID["stock_lines"])
+    d = lines.distinct()
     checks = [
         F.when(F.col("item_code").isNull(), F.lit("null_item")),
         F.when(F.col("qty").isNull(), F.lit("null_qty")),

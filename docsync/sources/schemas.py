@@ -188,7 +188,10 @@ def unique_rows(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
     """One row per extracted row of table ``name``, keeping only its id and ``cols``.
 
     Projecting before deduplicating lets the scan read only these columns and keeps the
-    shuffle narrow, where a whole-row ``distinct`` would carry every column.
+    shuffle narrow, where a whole-row ``distinct`` would carry every column. Since rows
+    equal in the id are copies, a ``distinct`` over the projection keeps one row per id;
+    it runs as a hash aggregate with a map-side partial step, where ``dropDuplicates`` on
+    the id would need a sort-based aggregate to carry the other columns.
     """
     key = ROW_ID[name]
-    return df.select(*key, *[c for c in cols if c not in key]).dropDuplicates(key)
+    return df.select(*key, *[c for c in cols if c not in key]).distinct()
