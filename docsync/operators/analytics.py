@@ -234,3 +234,34 @@ def order_backlog_by_customer(fulfilment: DataFrame, order_lines: DataFrame, ord
         F.sum("outstanding").cast("decimal(38,7)").alias("qty"),
         F.sum(value).cast("decimal(38,7)").alias("value"),
     )
+
+
+def order_delivery_latency(orders: DataFrame, fulfilments: DataFrame, headers: DataFrame) -> DataFrame:
+    """Days from order to first delivery per company and customer, over delivered order lines.
+
+    An order line's first delivery is the earliest document date among the headers (same
+    company and internal key) of its fulfilments; its order date and customer come from
+    the order (the earliest date, and the customer of the greatest order id, if repeated
+    rows differ). Every step is a grouped aggregate or an equi-join, so a customer or an
+    order holding a large share of all lines is split by partial aggregation and by
+    adaptive skew handling rather than sent to one task.
+    """
+    order_key = ["company", "order_book", "order_no"]
+    per_order = unique_rows(orders, "sales_orders", ["order_book", "order_no", "order_date", "customer_code"]).groupBy(
+        *order_key
+    ).agg(F.min("order_date").alias("order_date"), F.max_by("customer_code", "order_id").alias("customer_code"))
+    doc_dates = headers.groupBy("company", "internal_type", "internal_no").agg(F.min("doc_date").alias("doc_date"))
+    ful = unique_rows(fulfilments, "fulfilments",
+                      ["internal_type", "internal_no", "order_book", "order_no", "order_line_no"])
+    delivered = ful.join(doc_dates, ["company", "internal_type", "internal_no"], "inner").groupBy(
+        *order_key, "order_line_no"
+    ).agg(F.min("doc_date").alias("first_delivery"))
+    lines = delivered.join(per_order, order_key, "inner").select(
+        "company", "customer_code",
+        F.datediff(F.to_date("first_delivery"), F.to_date("order_date")).alias("days"),
+    )
+    return lines.groupBy("company", "customer_code").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("days").alias("avg_days"),
+        F.max("days").cast("int").alias("max_days"),
+    )

@@ -706,3 +706,24 @@ LOAD_COMPANY_TABLES = "\nUNION ALL\n".join(
                               "fulfilments", "order_doc_links", "articles", "warehouses", "customers",
                               "delivery_addresses", "error_ledger")
 )
+
+ORDER_DELIVERY_LATENCY = """
+WITH o AS (
+  SELECT company, order_book, order_no, min(order_date) AS order_date,
+         arg_max(customer_code, order_id) AS customer_code
+  FROM sales_orders GROUP BY ALL
+),
+h AS (SELECT company, internal_type, internal_no, min(doc_date) AS doc_date FROM stock_docs GROUP BY ALL),
+d AS (
+  SELECT f.company, f.order_book, f.order_no, f.order_line_no, min(h.doc_date) AS first_delivery
+  FROM fulfilments f JOIN h
+    ON h.company = f.company AND h.internal_type = f.internal_type AND h.internal_no = f.internal_no
+  GROUP BY ALL
+)
+SELECT company, customer_code, count(*) AS lines, avg(days) AS avg_days, CAST(max(days) AS INT) AS max_days
+FROM (
+  SELECT d.company, o.customer_code,
+         date_diff('day', CAST(o.order_date AS DATE), CAST(d.first_delivery AS DATE)) AS days
+  FROM d JOIN o ON o.company = d.company AND o.order_book = d.order_book AND o.order_no = d.order_no
+)
+GROUP BY company, customer_code"""

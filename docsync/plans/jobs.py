@@ -317,6 +317,13 @@ def order_backlog_by_customer(spark: SparkSession, location: str) -> DataFrame:
     return analytics.order_backlog_by_customer(olf, t["order_lines"], t["sales_orders"])
 
 
+def order_delivery_latency(spark: SparkSession, location: str) -> DataFrame:
+    """How long customers wait: days from order date to the first delivery of each order
+    line, summarised per company and customer."""
+    t = _tables(spark, location, "sales_orders", "fulfilments", "stock_docs")
+    return analytics.order_delivery_latency(t["sales_orders"], t["fulfilments"], t["stock_docs"])
+
+
 def document_order_clusters(spark: SparkSession, location: str) -> DataFrame:
     from docsync.operators import graph
 

@@ -71,6 +71,7 @@ OTHERS = [
     ("replicated_document_diff", expected_sql.REPLICATED_DOCUMENT_DIFF),
     ("expire_error_ledger", expected_sql.EXPIRE_ERROR_LEDGER),
     ("load_company_tables", expected_sql.LOAD_COMPANY_TABLES),
+    ("order_delivery_latency", expected_sql.ORDER_DELIVERY_LATENCY),
 ]
 
 
