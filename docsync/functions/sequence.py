@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,13 +31,19 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[s
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*group_cols, *order_cols]
+    # Range partitioning samples its input in a job of its own; keeping the input cached
+    # lets the sample and the checkpoint share one computation of the upstream plan. A
+    # lost cached block is recomputed, which cannot move rows: the bounds are fixed once
+    # sampled and the order within a partition is total.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.repartitionByRange(n, *sort_cols)
+        source.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    source.unpersist()
     counts = ranged.groupBy("__part", *group_cols).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first")
     )
