@@ -14,8 +14,9 @@ from pyspark.sql import SparkSession
 
 # Settings this library is written for: adaptive execution re-plans joins at run time
 # (broadcasting a side only once its measured size is small, splitting skewed partitions),
-# and timestamps are wall-clock values without a time zone.
+# timestamps are wall-clock values without a time zone, and no web server is started.
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
