@@ -8,7 +8,7 @@ import math
 
 import pytest
 
-from conftest import data_dir, duck_for
+from comparing import data_dir, duck_for
 from docsync.plans import jobs
 
 

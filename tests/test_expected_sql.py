@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, data_dir, duck_for
+from comparing import assert_same, data_dir, duck_for
 from docsync.plans import expected_sql, jobs
 
 CASES = [

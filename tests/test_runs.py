@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of_spark
+from comparing import data_dir, rows_of_spark
 from docsync.operators import alerts
 from docsync.plans import jobs
 from docsync.plans.plan import SyncConfig, SyncPlan
