@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.llm import id_files, packing, sharding, token_counts
+from docsync.llm import id_files, packing, sharding, simhash, token_counts
 from docsync.session import fresh_work_dir
 
 
@@ -52,3 +52,8 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_work_dir(spark, "token-ids")
     id_files.write_ids(documents(spark, folder), path, tokenizer(), end_id=2)
     return id_files.read_ids(spark, path)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: four-word shingles, four bits."""
+    return simhash.near_duplicates(documents(spark, folder), 4, 4)
