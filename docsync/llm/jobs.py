@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.llm import id_files, packing, sharding, simhash, token_counts
+from docsync.llm import divergence, id_files, packing, sharding, simhash, token_counts
 from docsync.session import fresh_work_dir
 
 
@@ -57,3 +57,12 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: four-word shingles, four bits."""
     return simhash.near_duplicates(documents(spark, folder), 4, 4)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every text and whether it reads like the rest of its language."""
+    docs = documents(spark, folder)
+    return divergence.judge(docs, divergence.language_references(docs)).select(
+        "doc_id", *[f"quality.{c}" for c in (
+            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+            "class_distance", "word_distance")])
