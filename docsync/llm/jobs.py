@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.llm import divergence, id_files, packing, sharding, simhash, token_counts
+from docsync.llm import contamination, divergence, id_files, packing, sharding, simhash, token_counts
 from docsync.session import fresh_work_dir
 
 
@@ -66,3 +66,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[f"quality.{c}" for c in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
             "class_distance", "word_distance")])
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, also with single words changed."""
+    return contamination.contaminated(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
