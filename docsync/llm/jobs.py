@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.llm import contamination, divergence, id_files, packing, sharding, simhash, token_counts
+from docsync.llm import contamination, divergence, id_files, packing, repeated_bytes, repeated_words, sharding, simhash, token_counts
 from docsync.session import fresh_work_dir
 
 
@@ -71,3 +71,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of benchmark items, also with single words changed."""
     return contamination.contaminated(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def repeated_byte_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every text without byte strings of 200 that occur elsewhere too."""
+    return repeated_bytes.remove_repeats(documents(spark, folder), 200).drop("kept")
+
+
+def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every text without windows of 35 words that occur elsewhere too."""
+    return repeated_words.remove_repeats(documents(spark, folder), 35).drop("kept_text")
