@@ -12,7 +12,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.llm import contamination, divergence, id_files, packing, repeated_bytes, repeated_words, sharding, simhash, token_counts
+from docsync.llm import (
+    contamination,
+    divergence,
+    id_files,
+    packing,
+    personal_data as personal,
+    repeated_bytes,
+    repeated_words,
+    sharding,
+    simhash,
+    token_counts,
+)
 from docsync.session import fresh_work_dir
 
 
@@ -81,3 +92,8 @@ def repeated_byte_spans(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every text without windows of 35 words that occur elsewhere too."""
     return repeated_words.remove_repeats(documents(spark, folder), 35).drop("kept_text")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every text has e-mail and IP addresses, card and phone numbers, or credentials."""
+    return personal.list_spans(documents(spark, folder))
