@@ -74,15 +74,14 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per language: its common words, their shares with that of all others last, and
     the median share of each character class over its documents, made to add up to one."""
-    rows = docs.select(F.col(lang_col).alias("ref_lang"), F.col(text_col).alias("text"),
-                       words_of(F.col(text_col)).alias("words"))
-    rows = rows.filter(F.size("words") > 0)
-    classes = rows.select("ref_lang", shares(character_classes(
-        F.col("text"), F.length(F.array_join("words", "")))).alias("share"))
+    rows = docs.select(F.col(lang_col).alias("ref_lang"), F.col(text_col).alias("text")).filter(
+        F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    word_chars = F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", ""))
+    classes = rows.select("ref_lang", shares(character_classes(F.col("text"), word_chars)).alias("share"))
     classes = classes.groupBy("ref_lang").agg(shares(F.array(*[
         F.percentile_approx(F.col("share")[i], 0.5, 1000) for i in range(6)])).alias("ref_classes"))
-    words = rows.select("ref_lang", F.explode("words").alias("word")).groupBy("ref_lang").agg(
-        F.expr(f"approx_top_k(lower(word), {COMMON}, {TRACKED})").alias("top"), F.count("*").alias("n"))
+    words = rows.select("ref_lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("ref_lang").agg(
+        F.expr(f"approx_top_k(word, {COMMON}, {TRACKED})").alias("top"), F.count("*").alias("n"))
     common = words.select(
         "ref_lang", F.transform("top", lambda x: x["item"]).alias("ref_words"),
         F.transform("top", lambda x: x["count"] / F.col("n")).alias("top_shares"))
@@ -93,8 +92,8 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
 
 def judge(docs: DataFrame, references: DataFrame, most_class_distance: float = 0.3,
           most_word_distance: float = 0.3, least_chars: int = 200, least_words: int = 100,
-          text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` with a struct column ``quality``: the text's measures and the verdict ``kept``.
+          text_col: str = "text", lang_col: str = "lang", name: str = "quality") -> DataFrame:
+    """``docs`` with a struct column ``name``: the text's measures and the verdict ``kept``.
 
     Base rules come first: under 20 words, or over 30 % of the words in repeated windows of
     eight words, fails. ``references`` has one row per language code, so it is broadcast.
@@ -108,7 +107,7 @@ def judge(docs: DataFrame, references: DataFrame, most_class_distance: float = 0
     def measured(words: Column, chars: Column) -> Column:
         common = F.transform("__ref.ref_words", lambda x: x)  # read from the joined row once, not for every word
         places = let(common, lambda c: F.filter(
-            F.transform(words, lambda w: F.array_position(c, F.lower(w))), lambda x: x > 0))
+            F.transform(words, lambda w: F.array_position(c, w)), lambda x: x > 0))
         word_shares = let(places, lambda p: shares(F.concat(
             F.transform(F.sequence(F.lit(1), F.size(F.col("__ref.ref_words"))),
                         lambda k: F.size(F.filter(p, lambda x: x == k)).cast("double")),
@@ -132,4 +131,4 @@ def judge(docs: DataFrame, references: DataFrame, most_class_distance: float = 0
 
     chars = lambda w: F.length(F.array_join(w, ""))
     return rows.select(*[docs[c] for c in docs.columns], let(
-        let(words_of(text), lambda w: let(chars(w), lambda n: measured(w, n))), verdict).alias("quality"))
+        let(words_of(text), lambda w: let(chars(w), lambda n: measured(w, n))), verdict).alias(name))
