@@ -99,7 +99,7 @@ def repeated_ranges(texts: DataFrame, pack: Callable[[pa.RecordBatch, int], pa.R
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in chunks(batch, limit=1 << 22):
+            for part in chunks(batch, limit=1 << 21):
                 yield pack(part, n * BUCKETS)
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
