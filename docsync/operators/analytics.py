@@ -35,10 +35,8 @@ def late_arriving_documents(tables: Tables, pending: DataFrame, days: int = 30)
     rows = _pending_header_rows(tables, pending).filter(
         F.col("entered_at") > F.col("doc_date") + F.make_dt_interval(F.lit(days))
     )
-    lag = F.floor(
-        (F.unix_micros(F.col("entered_at").cast("timestamp")) - F.unix_micros(F.col("doc_date").cast("timestamp")))
-        / F.lit(86_400_000_000)
-    )
+    # Both are wall-clock times, so their difference must not pass through a time zone.
+    lag = F.date_part(F.lit("DAY"), F.col("entered_at") - F.col("doc_date"))
     return rows.groupBy(*DOC_KEY).agg(F.max(lag).cast("int").alias("lag_days"))
 
 
@@ -226,13 +224,17 @@ def order_backlog_by_customer(fulfilment: DataFrame, order_lines: DataFrame, ord
         & (text_key(j["order_no"]) == price["p_no"]) & (j["order_line_no"] == price["p_line"]),
         "left",
     )
-    # Operands narrow enough that the product keeps all 14 decimal places; the sum is
-    # rounded to 7 places once, at the end.
-    value = F.col("outstanding").cast("decimal(20,7)") * F.col("unit_price").cast("decimal(18,7)")
+    # The product of two decimal(22,7) keeps 6 places only. With the whole and the fractional
+    # part of the price multiplied by themselves, both products are exact for any price; their
+    # sums are rounded to 7 places once, at the end.
+    whole = F.floor("unit_price").cast("decimal(15,0)")
+    part = (F.col("unit_price") - whole).cast("decimal(7,7)")
+    outstanding = F.col("outstanding").cast("decimal(22,7)")
+    value = F.sum(outstanding * whole).cast("decimal(37,7)") + F.sum(outstanding * part).cast("decimal(37,7)")
     return j.groupBy("company", "customer_code").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("outstanding").cast("decimal(38,7)").alias("qty"),
-        F.sum(value).cast("decimal(38,7)").alias("value"),
+        value.cast("decimal(38,7)").alias("value"),
     )
 
 

@@ -110,13 +110,14 @@ def apply_balances(current: DataFrame, computed: DataFrame, keys: list[str],
     """Overwrites the quantity of existing balance rows with the recomputed value.
 
     Rows without a recomputed value, or whose recomputed value is NULL, keep their stored
-    quantity. New keys are inserted only with ``insert_missing``. Adds ``updated``.
+    quantity. New keys are inserted only with ``insert_missing``. Adds ``updated``. A NULL in a
+    key, such as the lot of stock without one, equals another NULL.
     """
     qty_type = current.schema["qty"].dataType
     c = computed.select(*[text_key(k).alias(f"c_{k}") for k in keys], F.col("qty").alias("c_qty"))
     cond = None
     for k in keys:
-        e = text_key(current[k]) == c[f"c_{k}"]
+        e = text_key(current[k]).eqNullSafe(c[f"c_{k}"])
         cond = e if cond is None else cond & e
     how = "full_outer" if insert_missing else "left"
     joined = current.join(c, cond, how)

@@ -4,12 +4,8 @@ Documents and orders form a bipartite graph: a document is tied to an order by a
 order-document link or by a fulfilment of one of its lines. Documents in one group must
 be replicated consistently, since their shared orders are copied once.
 
-Components are found by iterative minimum-label propagation over the edge table, as
-joins and grouped minimums: each round sends every document's label to its orders and
-back, and stops when no label shrinks. Each round's labels are checkpointed, so the plan
-stays short however many rounds the graph needs, and a lost executor costs one round.
-The minimum per order is a partial aggregation, so an order shared by a large share of
-all documents does not concentrate its edges on one task before the shuffle.
+Components come from ``connected_components``, whose rounds grow with the logarithm of the
+longest chain of shared orders.
 """
 
 from __future__ import annotations
@@ -17,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsync.functions.components import connected_components
 from docsync.functions.text import text_key
-from docsync.session import checkpoint_dir
 from docsync.sources.tables import Tables
 
 
@@ -45,30 +41,23 @@ def document_order_edges(tables: Tables) -> DataFrame:
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest node key of each node's component, for a bipartite (doc, ord) edge table.
+    """Smallest document key of each document's component, for a (doc, ord) edge table.
 
     ``nodes`` has one column ``doc``; the result has ``doc`` and ``label``.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    labels = nodes.select("doc", F.col("doc").alias("label")).distinct().checkpoint(eager=True)
-    while True:
-        per_order = edges.join(labels, "doc").groupBy("ord").agg(F.min("label").alias("o_label"))
-        offered = edges.join(per_order, "ord").groupBy("doc").agg(F.min("o_label").alias("offer"))
-        updated = labels.join(offered, "doc", "left").select(
-            "doc",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("shrunk"),
-        ).checkpoint(eager=True)
-        if updated.filter(F.col("shrunk")).isEmpty():
-            return updated.select("doc", "label")
-        labels = updated.select("doc", "label")
+    # Documents sort before orders, so a component is named by its smallest document.
+    marked = edges.select(F.concat(F.lit("d"), "doc").alias("a"), F.concat(F.lit("o"), "ord").alias("b"))
+    groups = connected_components(marked).filter(F.col("node").startswith("d")).select(
+        F.expr("substr(node, 2)").alias("__node"), F.expr("substr(component, 2)").alias("__label"))
+    docs = nodes.select("doc").distinct()
+    return docs.join(groups, docs["doc"] == groups["__node"], "left").select(
+        "doc", F.coalesce("__label", "doc").alias("label"))
 
 
 def document_order_clusters(tables: Tables) -> DataFrame:
     """Each source document on a header with its group's smallest document key and the
     number of documents in the group."""
-    edges = document_order_edges(tables).persist()
+    edges = document_order_edges(tables)
     header_docs = tables.source("stock_docs").select("doc_type", "doc_no").distinct()
     nodes = header_docs.select(_doc_key().alias("doc")).unionByName(edges.select("doc")).distinct()
     labels = connected_labels(nodes, edges)
