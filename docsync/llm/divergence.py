@@ -1,10 +1,10 @@
 """Quality rules that compare a document's distributions with its language's.
 
 Two histograms describe a text: how its characters divide into classes, and how its words
-divide into the language's most common words and all others. The references are the same
-figures for the whole corpus, language by language. A document fails if the Jensen-Shannon
-distance to either reference is too large; texts too short for a histogram to mean anything
-are not judged by it. All work is done by column expressions on whole texts.
+divide into the language's most common words and all others. The references come from the
+whole corpus, language by language: word shares over all its words, and for the characters
+the median document. A document fails if the Jensen-Shannon distance to either reference is
+too large; texts too short for a histogram to mean anything are not judged by it. All work is done by column expressions on whole texts.
 """
 
 from __future__ import annotations
@@ -21,10 +21,18 @@ COMMON = 16  # common words in a language's reference
 TRACKED = 10_000  # words that the sketch of a language's vocabulary keeps counts for
 
 
-def repeated_words(words: Column, window: int) -> Column:
-    """How many words lie in a window of ``window`` words that the text has twice or more."""
-    starts = F.when(F.size(words) > window, F.sequence(F.lit(0), F.size(words) - window)).otherwise(F.array(F.lit(0)))
-    hashes = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(window)]))
+def repeated_words(hashes: Column, window: int) -> Column:
+    """How many words lie in a window of ``window`` words that the text has twice or more.
+
+    ``hashes`` has one hash per word. Hashes of neighbouring runs are joined to those of runs
+    twice as long, so ``window`` has to be a power of two.
+    """
+    def doubled(runs: Column, k: int) -> Column:
+        later = lambda r: F.slice(r, k + 1, F.greatest(F.size(r) - k, F.lit(0)))
+        return let(runs, lambda r: F.zip_with(r, later(r), lambda x, y: F.xxhash64(x, y)))
+
+    runs = reduce(doubled, [1 << i for i in range(window.bit_length() - 1)], hashes)
+    whole = F.slice(runs, F.lit(1), F.greatest(F.size(hashes) - window + 1, F.lit(0)))  # the last ones run past the end
 
     def covered(h: Column) -> Column:
         at = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("start"))))
@@ -36,7 +44,7 @@ def repeated_words(words: Column, window: int) -> Column:
             lambda a, x: F.struct(x.alias("last"), (a["n"] + F.least(F.lit(window), x - a["last"])).alias("n")))
         return total["n"]
 
-    return let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0)).cast("long")
+    return let(whole, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0)).cast("long")
 
 
 def repeated_lines(text: Column) -> Column:
@@ -45,18 +53,19 @@ def repeated_lines(text: Column) -> Column:
     return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
-def character_classes(text: Column, word_chars: Column) -> Column:
-    """Counts of upper case letters, digits, symbols, other punctuation, white space, and the rest."""
-    text = F.coalesce(text, F.lit(""))
-    odd = F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{M}\x20\x09-\x0D]+", "")
+def uncommon_characters(text: Column) -> Column:
+    """The text without white space, small letters, letters without case, and marks."""
+    # Most characters fall to the first, plain class, which is several times as fast.
+    plain = F.regexp_replace(F.coalesce(text, F.lit("")), r"[a-z\x20\x09-\x0D]+", "")
+    return F.regexp_replace(plain, r"[\p{Ll}\p{Lo}\p{M}]+", "")
 
-    def classes(odd: Column) -> Column:
-        counts = [F.regexp_count(odd, F.lit(p)) for p in (r"\p{Lu}", r"\p{N}", SYMBOLS)]
-        other = reduce(lambda a, b: a - b, counts, F.length(odd))
-        return F.array(*[c.cast("double") for c in [
-            *counts, other, F.length(text) - word_chars, word_chars - F.length(odd)]])
 
-    return let(odd, classes)
+def character_classes(text: Column, uncommon: Column, word_chars: Column) -> Column:
+    """Counts of upper case letters, digits, symbols, other punctuation, white space, and the rest."""
+    counts = [F.regexp_count(uncommon, F.lit(p)) for p in (r"\p{Lu}", r"\p{N}", SYMBOLS)]
+    other = reduce(lambda a, b: a - b, counts, F.length(uncommon))
+    return F.array(*[c.cast("double") for c in [
+        *counts, other, F.length(F.coalesce(text, F.lit(""))) - word_chars, word_chars - F.length(uncommon)]])
 
 
 def shares(counts: Column) -> Column:
@@ -71,64 +80,72 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
 
 
-def language_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """One row per language: its common words, their shares with that of all others last, and
-    the median share of each character class over its documents, made to add up to one."""
-    rows = docs.select(F.col(lang_col).alias("ref_lang"), F.col(text_col).alias("text")).filter(
-        F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    word_chars = F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", ""))
-    classes = rows.select("ref_lang", shares(character_classes(F.col("text"), word_chars)).alias("share"))
-    classes = classes.groupBy("ref_lang").agg(shares(F.array(*[
-        F.percentile_approx(F.col("share")[i], 0.5, 1000) for i in range(6)])).alias("ref_classes"))
-    words = rows.select("ref_lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("ref_lang").agg(
+def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """One row per language: hashes of its common words, and their shares with that of all others last."""
+    words = docs.select(F.col(lang_col).alias("ref_lang"), F.explode(words_of(F.col(text_col))).alias("word"))
+    words = words.groupBy("ref_lang").agg(
         F.expr(f"approx_top_k(word, {COMMON}, {TRACKED})").alias("top"), F.count("*").alias("n"))
-    common = words.select(
-        "ref_lang", F.transform("top", lambda x: x["item"]).alias("ref_words"),
-        F.transform("top", lambda x: x["count"] / F.col("n")).alias("top_shares"))
-    rest = F.lit(1.0) - F.aggregate("top_shares", F.lit(0.0), lambda a, x: a + x)
-    common = common.withColumn("ref_shares", F.concat("top_shares", F.array(rest))).drop("top_shares")
-    return common.join(classes.withColumnRenamed("ref_lang", "l"), F.col("ref_lang").eqNullSafe(F.col("l"))).drop("l")
-
-
-def judge(docs: DataFrame, references: DataFrame, most_class_distance: float = 0.3,
-          most_word_distance: float = 0.3, least_chars: int = 200, least_words: int = 100,
-          text_col: str = "text", lang_col: str = "lang", name: str = "quality") -> DataFrame:
-    """``docs`` with a struct column ``name``: the text's measures and the verdict ``kept``.
-
-    Base rules come first: under 20 words, or over 30 % of the words in repeated windows of
-    eight words, fails. ``references`` has one row per language code, so it is broadcast.
-    A null text has no words; a null language is a language of its own; a language without
-    a reference fails no document. Rows keep all their columns, repeated rows included.
-    """
-    text = F.col(text_col)
+    top_shares = F.transform("top", lambda x: x["count"] / F.col("n"))
+    rest = F.lit(1.0) - F.aggregate(top_shares, F.lit(0.0), lambda a, x: a + x)
+    return words.select("ref_lang", F.transform("top", lambda x: F.xxhash64(x["item"])).alias("ref_words"),
+                        F.concat(top_shares, F.array(rest)).alias("ref_shares"))
+
+
+def _with_reference(docs: DataFrame, references: DataFrame, lang_col: str) -> DataFrame:
+    """``docs`` with its language's row as struct ``__ref``; one row per language is broadcast."""
     ref = references.select(F.struct("*").alias("__ref"))
-    rows = docs.join(F.broadcast(ref), F.col(lang_col).eqNullSafe(F.col("__ref.ref_lang")), "left")
-
-    def measured(words: Column, chars: Column) -> Column:
-        common = F.transform("__ref.ref_words", lambda x: x)  # read from the joined row once, not for every word
-        places = let(common, lambda c: F.filter(
-            F.transform(words, lambda w: F.array_position(c, w)), lambda x: x > 0))
-        word_shares = let(places, lambda p: shares(F.concat(
-            F.transform(F.sequence(F.lit(1), F.size(F.col("__ref.ref_words"))),
-                        lambda k: F.size(F.filter(p, lambda x: x == k)).cast("double")),
-            F.array((F.size(words) - F.size(p)).cast("double")))))
+    return docs.join(F.broadcast(ref), F.col(lang_col).eqNullSafe(F.col("__ref.ref_lang")), "left")
+
+
+def measure(docs: DataFrame, common: DataFrame, least_words: int = 100, text_col: str = "text",
+            lang_col: str = "lang", name: str = "quality") -> DataFrame:
+    """``docs`` with a struct column ``name``: the text's counts, the shares of its character
+    classes, and the distance of its words from its language's in ``common`` (null under
+    ``least_words`` words). A null text has no words; a null language is one of its own."""
+    text = F.col(text_col)
+
+    def word_distance(hashes: Column) -> Column:
+        def distance(common: Column) -> Column:
+            found = F.filter(hashes, lambda h: F.array_contains(common, h))
+            counts = let(found, lambda f: F.concat(
+                F.transform(common, lambda c: (F.size(f) - F.size(F.array_remove(f, c))).cast("double")),
+                F.array((F.size(hashes) - F.size(f)).cast("double"))))
+            return jensen_shannon(shares(counts), F.col("__ref.ref_shares"))
+
+        return let(F.transform("__ref.ref_words", lambda x: x), distance)  # read from the joined row once
+
+    def measured(words: Column, chars: Column, hashes: Column, classes: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"), chars.cast("long").alias("word_chars"),
-            F.regexp_count(F.coalesce(text, F.lit("")), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-            repeated_lines(text).alias("n_dup_lines"),
-            F.when(F.size(words) >= 8, repeated_words(words, 8)).otherwise(F.lit(0).cast("long")).alias("n_repeat_words"),
-            F.when(chars >= least_chars, jensen_shannon(
-                shares(character_classes(text, chars)), F.col("__ref.ref_classes"))).alias("class_distance"),
-            F.when(F.size(words) >= least_words, jensen_shannon(
-                word_shares, F.col("__ref.ref_shares"))).alias("word_distance"))
-
-    def verdict(m: Column) -> Column:
-        failed = (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
-        far = (F.coalesce(m["class_distance"], F.lit(0.0)) > most_class_distance) | (
-            F.coalesce(m["word_distance"], F.lit(0.0)) > most_word_distance)
-        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance"]
-        return F.struct(*[m[c].alias(c) for c in names], failed.alias("base_failed"), (~failed & ~far).alias("kept"))
-
-    chars = lambda w: F.length(F.array_join(w, ""))
-    return rows.select(*[docs[c] for c in docs.columns], let(
-        let(words_of(text), lambda w: let(chars(w), lambda n: measured(w, n))), verdict).alias(name))
+            classes[2].cast("long").alias("n_symbols"), repeated_lines(text).alias("n_dup_lines"),
+            F.when(F.size(words) > 8, repeated_words(hashes, 8)).otherwise(F.lit(0).cast("long")).alias("n_repeat_words"),
+            shares(classes).alias("classes"),
+            F.when(F.size(words) >= least_words, word_distance(hashes)).alias("word_distance"))
+
+    classes_of = lambda n: let(uncommon_characters(text), lambda u: character_classes(text, u, n))
+    result = let(words_of(text), lambda w: let(F.length(F.array_join(w, "")), lambda n: let(
+        F.transform(w, lambda x: F.xxhash64(x)), lambda h: let(classes_of(n), lambda c: measured(w, n, h, c)))))
+    return _with_reference(docs, common, lang_col).select(*[docs[c] for c in docs.columns], result.alias(name))
+
+
+def judge(measured: DataFrame, most_class_distance: float = 0.3, most_word_distance: float = 0.3,
+          least_chars: int = 200, lang_col: str = "lang", name: str = "quality") -> DataFrame:
+    """Adds ``class_distance``, ``base_failed`` and the verdict ``kept`` to the measures.
+
+    ``measured`` is read twice, so store it first. Its median share of each character class,
+    by language and over all texts with a word, is the reference for the classes; texts with
+    fewer than ``least_chars`` characters in words are not held against it. Base rules come
+    first: under 20 words, or over 30 % of the words in repeated windows of eight words,
+    fails. Rows keep all their columns, repeated rows included.
+    """
+    m = F.col(name)
+    medians = [F.percentile_approx(m["classes"][i], 0.5, 1000) for i in range(6)]
+    usual = measured.filter(m["n_words"] > 0).groupBy(F.col(lang_col).alias("ref_lang")).agg(
+        shares(F.array(*medians)).alias("ref_classes"))
+    distance = F.when(m["word_chars"] >= least_chars, jensen_shannon(m["classes"], F.col("__ref.ref_classes")))
+    failed = (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
+    far = (F.coalesce(distance, F.lit(0.0)) > most_class_distance) | (
+        F.coalesce(m["word_distance"], F.lit(0.0)) > most_word_distance)
+    verdict = m.withField("class_distance", distance).withField("base_failed", failed).withField("kept", ~failed & ~far)
+    return _with_reference(measured, usual, lang_col).select(
+        *[measured[c] for c in measured.columns if c != name], verdict.alias(name))

@@ -24,6 +24,7 @@ from docsync.llm import (
     simhash,
     token_counts,
 )
+from docsync.llm.stages import stored
 from docsync.session import fresh_work_dir
 
 
@@ -73,7 +74,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of every text and whether it reads like the rest of its language."""
     docs = documents(spark, folder)
-    return divergence.judge(docs, divergence.language_references(docs)).select(
+    measured = stored(divergence.measure(docs, divergence.common_words(docs)).select("doc_id", "lang", "quality"), "measures")
+    return divergence.judge(measured).select(
         "doc_id", *[f"quality.{c}" for c in (
             "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
             "class_distance", "word_distance")])
