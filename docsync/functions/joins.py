@@ -33,9 +33,3 @@ def join_same(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str =
     if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
         return out
     return out.drop(*[f"__r_{c}" for c in cols])
-
-
-def join_keys(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[Column, str]],
-              how: str) -> DataFrame:
-    """Joins where each pair is (expression over ``left``, key column of ``right``)."""
-    return left.join(right, _all([lexpr == right[rc] for lexpr, rc in pairs]), how)

@@ -63,10 +63,11 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], group_cols: Sequence[s
     ).drop("__part", "__pos", "__o_part", *[f"__o_{c}" for c in group_cols], "__before", "__first")
 
 
-def next_ids(df: DataFrame, existing_ids: DataFrame, id_col: str, order_cols: Sequence[str],
-             name: str | None = None) -> DataFrame:
-    """New row ids above every id in ``existing_ids[id_col]``, numbered in ``order_cols`` order."""
-    name = name or id_col
-    base = existing_ids.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
-    numbered = number_rows(df, order_cols, name="__seq")
-    return numbered.withColumn(name, (base + F.col("__seq")).cast("long")).drop("__seq")
+def free_ids(df: DataFrame, existing: DataFrame, id_col: str) -> DataFrame:
+    """Gives each row a new ``id_col``, unique and above every id in ``existing``.
+
+    The ids have gaps and no order, so they need neither a shuffle nor a checkpoint. They can
+    differ when the rows are computed again: a run writes them once and reads them back.
+    """
+    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+    return df.withColumn(id_col, top + F.lit(1) + F.monotonically_increasing_id())

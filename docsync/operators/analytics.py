@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +115,14 @@ def heavy_hitter_items(lines: DataFrame, share: float = 0.01) -> DataFrame:
     return joined.filter(F.col("lines") >= F.col("total") * F.lit(share)).select("company", "item_code", "lines")
 
 
+def names_at(names: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The legal name that each company's customer had at ``as_of``; later ones are unknown."""
+    known = names.filter(F.col("valid_from") <= F.lit(as_of).cast("timestamp_ntz"))
+    return known.groupBy("company", "customer_code").agg(
+        F.max_by("legal_name", F.struct("valid_from", "name_id")).alias("legal_name")
+    )
+
+
 def customer_crosswalk_all(tables: Tables) -> DataFrame:
     """Every source customer code with its greatest name-matched target code and the
     number of candidates (0 when none)."""

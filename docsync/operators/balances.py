@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docsync.functions.joins import join_same
 from docsync.functions.text import signed_qty, text_key
-from docsync.sources.schemas import ROW_ID, unique_rows
+from docsync.sources.schemas import unique_rows
 from docsync.sources.tables import Tables
 
 STOCK_KEY = ["item_code", "warehouse_code"]
@@ -37,8 +38,9 @@ def affected_items(km: DataFrame, tables: Tables) -> DataFrame:
     return touched.select("item_code").distinct()
 
 
-def _project(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
-    return df.select(*ROW_ID[name], *cols)
+def _with_copies(target: DataFrame, copied: DataFrame, name: str, cols: list[str]) -> DataFrame:
+    """``cols`` of the target's distinct rows and of the rows being copied to it."""
+    return unique_rows(target, name, cols).select(*cols).unionByName(copied.select(*cols))
 
 
 def signed_balance(lines: DataFrame, keys: list[str]) -> DataFrame:
@@ -47,7 +49,7 @@ def signed_balance(lines: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _only_items(df: DataFrame, items: DataFrame) -> DataFrame:
-    keys = items.select(text_key("item_code").alias("a_code")).distinct()
+    keys = items.select(text_key("item_code").alias("a_code"))
     return df.join(keys, text_key(df["item_code"]) == keys["a_code"], "left_semi")
 
 
@@ -56,12 +58,9 @@ def recompute_stock_balances(target_lines: DataFrame, copied_lines: DataFrame,
     """Stock on hand of the affected items in every warehouse where they have lines, over
     the target's history plus the lines being copied (exact repeats once).
 
-    Copied lines carry new ids, so one deduplication after the item filter covers both.
+    Copied lines hold no repeats, so only the target's rows are deduplicated.
     """
-    both = _project(target_lines, "stock_lines", LINE_COLS).unionByName(
-        _project(copied_lines, "stock_lines", LINE_COLS)
-    )
-    lines = unique_rows(_only_items(both, items), "stock_lines", LINE_COLS)
+    lines = _with_copies(_only_items(target_lines, items), _only_items(copied_lines, items), "stock_lines", LINE_COLS)
     return signed_balance(lines, STOCK_KEY)
 
 
@@ -91,43 +90,25 @@ def signed_lot_moves(moves: DataFrame, lines: DataFrame, company: bool = False)
 def recompute_lot_balances(target_moves: DataFrame, copied_moves: DataFrame, target_lines: DataFrame,
                            copied_lines: DataFrame, items: DataFrame) -> DataFrame:
     """Stock on hand by lot for the affected items, each move signed by its stock line."""
-    moves = _project(target_moves, "lot_moves", MOVE_COLS).unionByName(
-        _project(copied_moves, "lot_moves", MOVE_COLS)
-    )
-    moves = unique_rows(_only_items(moves, items), "lot_moves", MOVE_COLS)
-    lines = unique_rows(
-        _project(target_lines, "stock_lines", LINE_REF_COLS).unionByName(
-            _project(copied_lines, "stock_lines", LINE_REF_COLS)
-        ),
-        "stock_lines", LINE_REF_COLS,
-    )
+    moves = _with_copies(_only_items(target_moves, items), _only_items(copied_moves, items), "lot_moves", MOVE_COLS)
+    lines = _with_copies(target_lines, copied_lines, "stock_lines", LINE_REF_COLS)
     signed = signed_lot_moves(moves, lines)
     return signed.groupBy(*LOT_KEY).agg(F.sum("signed").alias("qty"))
 
 
-def apply_balances(current: DataFrame, computed: DataFrame, keys: list[str],
-                   insert_missing: bool = False) -> DataFrame:
-    """Overwrites the quantity of existing balance rows with the recomputed value.
-
-    Rows without a recomputed value, or whose recomputed value is NULL, keep their stored
-    quantity. New keys are inserted only with ``insert_missing``. Adds ``updated``. A NULL in a
-    key, such as the lot of stock without one, equals another NULL.
+def apply_balances(current: DataFrame, computed: DataFrame, keys: list[str]) -> DataFrame:
+    """Overwrites the quantity of stored balance rows with the recomputed value of their key,
+    even with NULL, and adds ``updated``. Rows without a recomputed value keep their quantity,
+    and no row is added. A NULL in a key, such as the lot of stock without one, equals
+    another NULL.
     """
-    qty_type = current.schema["qty"].dataType
-    c = computed.select(*[text_key(k).alias(f"c_{k}") for k in keys], F.col("qty").alias("c_qty"))
-    cond = None
-    for k in keys:
-        e = text_key(current[k]).eqNullSafe(c[f"c_{k}"])
-        cond = e if cond is None else cond & e
-    how = "full_outer" if insert_missing else "left"
-    joined = current.join(c, cond, how)
-    hit = F.col("c_qty").isNotNull()
-    out = joined.select(
-        *[F.coalesce(F.col(k), F.col(f"c_{k}")).alias(k) if insert_missing else F.col(k) for k in keys],
-        F.when(hit, F.col("c_qty").cast(qty_type)).otherwise(F.col("qty")).alias("qty"),
-        hit.alias("updated"),
+    new = computed.select(*keys, F.struct("qty").alias("new"))
+    return join_same(current, new, keys, "left").select(
+        *[c for c in current.columns if c != "qty"],
+        F.when(F.col("new").isNotNull(), F.col("new.qty").cast(current.schema["qty"].dataType))
+        .otherwise(F.col("qty")).alias("qty"),
+        F.col("new").isNotNull().alias("updated"),
     )
-    return out
 
 
 def stock_balance_snapshot(lines: DataFrame) -> DataFrame:

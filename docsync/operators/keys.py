@@ -84,9 +84,8 @@ def document_key_map(tables: Tables, split: DataFrame, crosswalk: DataFrame,
     """One row per accepted document: its source keys and the target's internal number,
     customer, address and header id.
 
-    The crosswalks are joined before numbering, so the one reliable checkpoint taken while
-    numbering holds the whole map; what follows it (the per-type offsets and the id base)
-    is computed from that checkpoint, so every consumer reads the same values. Both
+    The finished map is checkpointed: it keeps its numbers and ids when the target's tables
+    grow afterwards, and every copy reads the same values. Both
     crosswalks hold at most one row per document and are joined ``left``, so the numbered
     rows are exactly the accepted documents.
     """
@@ -95,7 +94,7 @@ def document_key_map(tables: Tables, split: DataFrame, crosswalk: DataFrame,
     km = join_same(km, addresses.select(*DOC_KEY, "target_address_id"), DOC_KEY, "left")
     carry = ["target_customer_code", "target_address_id"]
     numbered = new_doc_ids(tables, assign_internal_numbers(tables, km, carry))
-    return numbered.select(*KEY_MAP_COLUMNS)
+    return numbered.select(*KEY_MAP_COLUMNS).checkpoint()
 
 
 def internal_number_capacity(tables: Tables) -> DataFrame:

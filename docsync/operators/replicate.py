@@ -18,13 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsync.functions.joins import join_same
-from docsync.functions.sequence import next_ids
+from docsync.functions.sequence import free_ids
 from docsync.functions.text import text_key
 from docsync.operators.detect import HEADER_KEY
 from docsync.sources.schemas import TARGET, column_names
 from docsync.sources.tables import Tables
 
 
+# One item can be on a large share of all lines: its lines are joined in this many tasks.
+HOT_ITEM_TASKS = 16
+
+
 def _km_internal(km: DataFrame) -> DataFrame:
     """Key map reduced to (source internal key, new internal number, new doc id)."""
     return km.select(
@@ -38,19 +42,21 @@ def _km_internal(km: DataFrame) -> DataFrame:
 
 
 def _by_internal_key(rows: DataFrame, km: DataFrame) -> DataFrame:
+    """Distinct rows of accepted documents with the key map's columns. Repeats go after the
+    join, so that only the accepted documents' rows are shuffled whole."""
     m = _km_internal(km)
     return rows.join(
         m,
         (text_key(rows["internal_type"]) == m["m_type"]) & (text_key(rows["internal_no"]) == m["m_no"]),
         "inner",
-    )
+    ).distinct()
 
 
 def _unblocked(km: DataFrame, target_rows: DataFrame) -> DataFrame:
     """Key map rows whose new internal key holds no row of ``target_rows`` yet."""
     existing = target_rows.select(
         text_key("internal_type").alias("e_type"), text_key("internal_no").alias("e_no")
-    ).distinct()
+    )
     return km.join(
         existing,
         (text_key(km["internal_type"]) == existing["e_type"])
@@ -60,7 +66,7 @@ def _unblocked(km: DataFrame, target_rows: DataFrame) -> DataFrame:
 
 
 def _target_codes(tables: Tables, name: str, col: str) -> DataFrame:
-    return tables.target(name).select(text_key(col).alias("c_code")).distinct()
+    return tables.target(name).select(text_key(col).alias("c_code"))
 
 
 def _known(rows: DataFrame, codes: DataFrame, col: str) -> DataFrame:
@@ -74,14 +80,13 @@ def _as_target(rows: DataFrame, name: str, overrides: dict[str, F.Column]) -> Da
 
 def copy_stock_docs(km: DataFrame, tables: Tables) -> DataFrame:
     """Headers of accepted documents that the target lacks by (book, doc_type, doc_no)."""
-    src = tables.source("stock_docs").distinct()
     rows = join_same(
-        src, km.select(*HEADER_KEY, "new_internal_no", "target_customer_code", "target_address_id", "new_doc_id"),
+        tables.source("stock_docs"), km.select(*HEADER_KEY, "new_internal_no", "target_customer_code", "target_address_id", "new_doc_id"),
         HEADER_KEY, "inner",
-    )
+    ).distinct()
     tgt = tables.target("stock_docs").select(
         F.col("book").alias("t_book"), text_key("doc_type").alias("t_type"), text_key("doc_no").alias("t_no")
-    ).distinct()
+    )
     rows = rows.join(
         tgt,
         (rows["book"] == tgt["t_book"])
@@ -102,8 +107,9 @@ def copy_doc_attachments(km: DataFrame, source_attachments: DataFrame,
     """Attachments of accepted documents under the new internal number; any attachment
     already under that number blocks the document's attachments."""
     open_km = _unblocked(km, target_attachments)
-    rows = _by_internal_key(source_attachments.distinct(), open_km)
-    return _as_target(rows, "doc_attachments", {"internal_no": F.col("new_internal_no")})
+    rows = _by_internal_key(source_attachments, open_km)
+    rows = _as_target(rows, "doc_attachments", {"internal_no": F.col("new_internal_no")})
+    return free_ids(rows, source_attachments.unionByName(target_attachments), "text_id")
 
 
 def copy_stock_lines(km: DataFrame, tables: Tables) -> DataFrame:
@@ -114,24 +120,24 @@ def copy_stock_lines(km: DataFrame, tables: Tables) -> DataFrame:
     of the document's lines.
     """
     open_km = _unblocked(km, tables.target("stock_lines"))
-    rows = _by_internal_key(tables.source("stock_lines").distinct(), open_km)
+    rows = _by_internal_key(tables.source("stock_lines"), open_km)
     items = tables.target("articles").groupBy(text_key("item_code").alias("i_code")).agg(
         F.max("item_id").alias("target_item_id")
-    )
-    rows = rows.join(items, text_key(rows["item_code"]) == items["i_code"], "inner")
+    ).withColumn("i_salt", F.explode(F.sequence(F.lit(0), F.lit(HOT_ITEM_TASKS - 1))))
+    salt = F.pmod(F.xxhash64(rows["line_id"]), F.lit(HOT_ITEM_TASKS)).cast("int")
+    rows = rows.join(items, (text_key(rows["item_code"]) == items["i_code"]) & (salt == items["i_salt"]), "inner")
     rows = _known(rows, _target_codes(tables, "warehouses", "warehouse_code"), "warehouse_code")
     rows = _as_target(rows, "stock_lines", {
         "internal_no": F.col("new_internal_no"),
         "item_id": F.col("target_item_id"),
         "doc_id": F.col("new_doc_id"),
     })
-    return next_ids(rows, tables["stock_lines"], "line_id",
-                    ["internal_type", "internal_no", "line_no", "line_id"]).select(*column_names("stock_lines"))
+    return free_ids(rows, tables["stock_lines"], "line_id")
 
 
 def lot_moves_of(km: DataFrame, tables: Tables) -> DataFrame:
     """Distinct source lot moves of accepted documents, with the key map columns."""
-    return _by_internal_key(tables.source("lot_moves").distinct(), km)
+    return _by_internal_key(tables.source("lot_moves"), km)
 
 
 def copy_lot_moves(km: DataFrame, tables: Tables) -> DataFrame:
@@ -142,31 +148,32 @@ def copy_lot_moves(km: DataFrame, tables: Tables) -> DataFrame:
     rows = _known(rows, _target_codes(tables, "articles", "item_code"), "item_code")
     rows = _known(rows, _target_codes(tables, "warehouses", "warehouse_code"), "warehouse_code")
     rows = _as_target(rows, "lot_moves", {"internal_no": F.col("new_internal_no")})
-    return next_ids(rows, tables["lot_moves"], "lot_move_id",
-                    ["internal_type", "internal_no", "line_no", "lot_move_id"]).select(*column_names("lot_moves"))
+    return free_ids(rows, tables["lot_moves"], "lot_move_id")
 
 
 def copy_lots(km: DataFrame, tables: Tables, source_lots: DataFrame, target_lots: DataFrame) -> DataFrame:
     """Lot master rows reached through accepted documents' lot moves in a known warehouse.
 
     The item is not checked. Each lot is written once, with the header id of the first
-    document (lowest source internal key) that reaches it; supplier and auxiliary ids are
-    not carried over. Lots the target holds are skipped.
+    document (lowest source internal key) that reaches it; the supplier and the customs
+    dispatch belong to the source company and are not carried over. Lots the target holds
+    are skipped.
     """
     moves = lot_moves_of(km, tables).filter(F.col("lot_no").isNotNull())
     moves = _known(moves, _target_codes(tables, "warehouses", "warehouse_code"), "warehouse_code")
     first = moves.groupBy(text_key("lot_no").alias("l_key")).agg(
         F.min_by("new_doc_id", F.struct("m_internal_type", "internal_no")).alias("first_doc_id")
     )
-    lots = source_lots.distinct().withColumn("l_key", text_key("lot_no"))
-    rows = lots.join(first, "l_key", "inner")
-    existing = target_lots.select(text_key("lot_no").alias("e_key")).distinct()
+    lots = source_lots.withColumn("l_key", text_key("lot_no"))
+    rows = lots.join(first, "l_key", "inner").distinct()
+    existing = target_lots.select(text_key("lot_no").alias("e_key"))
     rows = rows.join(existing, rows["l_key"] == existing["e_key"], "left_anti")
-    return _as_target(rows, "lots", {
-        "supplier_id": F.lit(None).cast("long"),
-        "aux_id": F.lit(None).cast("long"),
+    rows = _as_target(rows, "lots", {
+        "supplier_code": F.lit(None).cast("string"),
+        "dispatch_no": F.lit(None).cast("string"),
         "doc_id": F.col("first_doc_id"),
-    }).distinct()
+    })
+    return free_ids(rows, source_lots.unionByName(target_lots), "track_id")
 
 
 def _serial_key(df: DataFrame, prefix: str) -> list[F.Column]:
@@ -177,19 +184,18 @@ def copy_serials(km: DataFrame, tables: Tables, source_serial_moves: DataFrame,
                  source_serials: DataFrame, target_serials: DataFrame) -> DataFrame:
     """Serial master rows reached through accepted documents' serial moves with a known
     item and warehouse, that the target lacks by (lot, serial, item)."""
-    moves = _by_internal_key(source_serial_moves.distinct(), km)
+    moves = _by_internal_key(source_serial_moves, km)
     moves = _known(moves, _target_codes(tables, "articles", "item_code"), "item_code")
     moves = _known(moves, _target_codes(tables, "warehouses", "warehouse_code"), "warehouse_code")
-    reached = moves.select(*_serial_key(moves, "r_")).distinct()
-    serials = source_serials.distinct()
-    rows = serials.join(
+    reached = moves.select(*_serial_key(moves, "r_"))
+    rows = source_serials.join(
         reached,
-        (text_key(serials["lot_no"]).eqNullSafe(reached["r_lot_no"]))
-        & (text_key(serials["serial_no"]).eqNullSafe(reached["r_serial_no"]))
-        & (text_key(serials["item_code"]).eqNullSafe(reached["r_item_code"])),
+        (text_key(source_serials["lot_no"]).eqNullSafe(reached["r_lot_no"]))
+        & (text_key(source_serials["serial_no"]).eqNullSafe(reached["r_serial_no"]))
+        & (text_key(source_serials["item_code"]).eqNullSafe(reached["r_item_code"])),
         "left_semi",
-    )
-    existing = target_serials.select(*_serial_key(target_serials, "e_")).distinct()
+    ).distinct()
+    existing = target_serials.select(*_serial_key(target_serials, "e_"))
     rows = rows.join(
         existing,
         (text_key(rows["lot_no"]).eqNullSafe(existing["e_lot_no"]))
@@ -197,20 +203,20 @@ def copy_serials(km: DataFrame, tables: Tables, source_serial_moves: DataFrame,
         & (text_key(rows["item_code"]).eqNullSafe(existing["e_item_code"])),
         "left_anti",
     )
-    return _as_target(rows, "serials", {})
+    return free_ids(_as_target(rows, "serials", {}), source_serials.unionByName(target_serials), "track_id")
 
 
 def copy_serial_moves(km: DataFrame, tables: Tables, source_serial_moves: DataFrame,
                       target_serial_moves: DataFrame) -> DataFrame:
     """Serial moves of accepted documents with a known item and warehouse, under the new
     internal number, skipping those the target holds by (internal key, serial, line)."""
-    rows = _by_internal_key(source_serial_moves.distinct(), km)
+    rows = _by_internal_key(source_serial_moves, km)
     rows = _known(rows, _target_codes(tables, "articles", "item_code"), "item_code")
     rows = _known(rows, _target_codes(tables, "warehouses", "warehouse_code"), "warehouse_code")
     existing = target_serial_moves.select(
         text_key("internal_type").alias("e_type"), text_key("internal_no").alias("e_no"),
         text_key("serial_no").alias("e_serial"), F.col("line_no").alias("e_line"),
-    ).distinct()
+    )
     rows = rows.join(
         existing,
         (text_key(rows["internal_type"]) == existing["e_type"])
@@ -219,7 +225,8 @@ def copy_serial_moves(km: DataFrame, tables: Tables, source_serial_moves: DataFr
         & (rows["line_no"] == existing["e_line"]),
         "left_anti",
     )
-    return _as_target(rows, "serial_moves", {"internal_no": F.col("new_internal_no")}).distinct()
+    rows = _as_target(rows, "serial_moves", {"internal_no": F.col("new_internal_no")})
+    return free_ids(rows, source_serial_moves.unionByName(target_serial_moves), "track_id")
 
 
 def linked_orders(km: DataFrame, tables: Tables) -> DataFrame:
@@ -247,39 +254,36 @@ def _order_semi(rows: DataFrame, orders: DataFrame, how: str) -> DataFrame:
 
 
 def _order_keys(df: DataFrame) -> DataFrame:
-    return df.select("order_book", text_key("order_no").alias("o_key")).distinct()
+    return df.select("order_book", text_key("order_no").alias("o_key"))
 
 
 def copy_sales_orders(km: DataFrame, tables: Tables) -> DataFrame:
     """Linked orders that the source holds and the target lacks, each written once.
 
-    Exact repeats count once; if source rows of one order still differ, the one with the
+    If source rows of one order differ, the one with the
     greatest ``order_id`` is taken. The customer becomes the target customer of the first
     linked document; the address id keeps the source value.
     """
     orders = linked_orders(km, tables)
-    src = tables.source("sales_orders").distinct()
-    src = _order_semi(src, orders, "inner").drop("k_book", "k_no")
+    src = _order_semi(tables.source("sales_orders"), orders, "inner").drop("k_book", "k_no")
     cols = [c for c in src.columns if c != "order_customer_code"]
     picked = src.groupBy("order_book", text_key("order_no").alias("o_key")).agg(
         F.max_by(F.struct(*cols, "order_customer_code"), "order_id").alias("r")
     ).select("r.*")
     picked = _order_semi(picked, _order_keys(tables.target("sales_orders")), "left_anti")
     rows = _as_target(picked, "sales_orders", {"customer_code": F.col("order_customer_code")})
-    return next_ids(rows, tables["sales_orders"], "order_id", ["order_book", "order_no"]).select(
-        *column_names("sales_orders")
-    )
+    return free_ids(rows, tables["sales_orders"], "order_id")
 
 
 def copy_order_lines(km: DataFrame, tables: Tables) -> DataFrame:
     """All lines of linked orders, delivered or not, that the target lacks by
     (order key, line number). Items are not checked."""
     orders = linked_orders(km, tables).select("order_book", "o_key")
-    src = _order_semi(tables.source("order_lines").distinct(), orders, "left_semi")
+    src = _order_semi(tables.source("order_lines"), orders, "left_semi").distinct()
     existing = tables.target("order_lines").select(
         F.col("order_book").alias("e_book"), text_key("order_no").alias("e_no"),
         F.col("order_line_no").alias("e_line"),
-    ).distinct()
+    )
     rows = src.join(
         existing,
         (src["order_book"] == existing["e_book"])
@@ -288,28 +292,26 @@ def copy_order_lines(km: DataFrame, tables: Tables) -> DataFrame:
         "left_anti",
     )
     rows = _as_target(rows, "order_lines", {})
-    return next_ids(rows, tables["order_lines"], "order_line_id",
-                    ["order_book", "order_no", "order_line_no", "order_line_id"]).select(*column_names("order_lines"))
+    return free_ids(rows, tables["order_lines"], "order_line_id")
 
 
 def copy_order_texts(km: DataFrame, tables: Tables, source_texts: DataFrame,
                      target_texts: DataFrame) -> DataFrame:
-    """Texts whose (book, doc_no) is a linked order key, whatever their doc_type, that
-    the target lacks by (book, doc_type, doc_no, line)."""
-    orders = linked_orders(km, tables).select(F.col("order_book").alias("k_book"), F.col("o_key").alias("k_no"))
-    src = source_texts.distinct()
-    src = src.join(orders, (src["book"] == orders["k_book"]) & (text_key(src["doc_no"]) == orders["k_no"]), "left_semi")
+    """Texts of linked orders' lines, whatever their doc_type, that the target lacks by
+    (order key, doc_type, line)."""
+    orders = linked_orders(km, tables).select("order_book", "o_key")
+    src = _order_semi(source_texts, orders, "left_semi").distinct()
     existing = target_texts.select(
-        F.col("book").alias("e_book"), text_key("doc_type").alias("e_type"), text_key("doc_no").alias("e_no"),
+        F.col("order_book").alias("e_book"), text_key("doc_type").alias("e_type"), text_key("order_no").alias("e_no"),
         F.col("order_line_no").alias("e_line"),
-    ).distinct()
+    )
     rows = src.join(
         existing,
-        (src["book"] == existing["e_book"]) & (text_key(src["doc_type"]) == existing["e_type"])
-        & (text_key(src["doc_no"]) == existing["e_no"]) & (src["order_line_no"] == existing["e_line"]),
+        (src["order_book"] == existing["e_book"]) & (text_key(src["doc_type"]) == existing["e_type"])
+        & (text_key(src["order_no"]) == existing["e_no"]) & (src["order_line_no"] == existing["e_line"]),
         "left_anti",
     )
-    return _as_target(rows, "order_texts", {})
+    return free_ids(_as_target(rows, "order_texts", {}), source_texts.unionByName(target_texts), "text_id")
 
 
 def copy_fulfilments(km: DataFrame, tables: Tables) -> DataFrame:
@@ -318,12 +320,12 @@ def copy_fulfilments(km: DataFrame, tables: Tables) -> DataFrame:
     The guard compares the target's rows with the *new* number; a target row that happens
     to carry the old source number does not block the copy.
     """
-    rows = _by_internal_key(tables.source("fulfilments").distinct(), km)
+    rows = _by_internal_key(tables.source("fulfilments"), km)
     existing = tables.target("fulfilments").select(
         text_key("internal_type").alias("e_type"), text_key("internal_no").alias("e_no"),
         F.col("line_no").alias("e_line"), F.col("order_book").alias("e_book"),
         text_key("order_no").alias("e_order"), F.col("order_line_no").alias("e_oline"),
-    ).distinct()
+    )
     rows = rows.join(
         existing,
         (text_key(rows["internal_type"]) == existing["e_type"])
@@ -335,10 +337,7 @@ def copy_fulfilments(km: DataFrame, tables: Tables) -> DataFrame:
         "left_anti",
     )
     rows = _as_target(rows, "fulfilments", {"internal_no": F.col("new_internal_no")})
-    return next_ids(
-        rows, tables["fulfilments"], "fulfilment_id",
-        ["internal_type", "internal_no", "line_no", "order_book", "order_no", "order_line_no", "fulfilment_id"],
-    ).select(*column_names("fulfilments"))
+    return free_ids(rows, tables["fulfilments"], "fulfilment_id")
 
 
 def copy_order_doc_links(km: DataFrame, tables: Tables) -> DataFrame:
@@ -356,7 +355,7 @@ def copy_order_doc_links(km: DataFrame, tables: Tables) -> DataFrame:
     existing = tables.target("order_doc_links").select(
         text_key("doc_type").alias("e_dtype"), text_key("doc_no").alias("e_dno"),
         F.col("order_book").alias("e_book"), text_key("order_no").alias("e_no"),
-    ).distinct()
+    )
     rows = rows.join(
         existing,
         (text_key(rows["doc_type"]) == existing["e_dtype"]) & (text_key(rows["doc_no"]) == existing["e_dno"])
@@ -365,5 +364,4 @@ def copy_order_doc_links(km: DataFrame, tables: Tables) -> DataFrame:
     )
     rows = rows.withColumn("link_id", F.lit(None).cast("long"))
     rows = _as_target(rows, "order_doc_links", {"customer_code": F.col("doc_customer_code")})
-    return next_ids(rows, tables["order_doc_links"], "link_id",
-                    ["doc_type", "doc_no", "order_book", "order_no"]).select(*column_names("order_doc_links"))
+    return free_ids(rows, tables["order_doc_links"], "link_id")

@@ -727,3 +727,65 @@ FROM (
   FROM d JOIN o ON o.company = d.company AND o.order_book = d.order_book AND o.order_no = d.order_no
 )
 GROUP BY company, customer_code"""
+
+LOT_RECALL = """
+WITH moves AS (
+  SELECT DISTINCT m.* FROM lot_moves m
+  WHERE m.lot_no IS NOT NULL AND EXISTS (
+    SELECT 1 FROM stock_lines l WHERE l.company = m.company AND l.internal_type = m.internal_type
+      AND l.internal_no = m.internal_no AND l.line_no = m.line_no AND l.direction IS DISTINCT FROM 'E')),
+heads AS (
+  SELECT * FROM stock_docs h WHERE company = 'A' OR NOT EXISTS (
+    SELECT 1 FROM stock_docs t WHERE t.company = 'A' AND t.doc_type = h.doc_type AND t.doc_no = h.doc_no)),
+once AS (
+  SELECT m.lot_no, m.item_code, m.company, h.doc_type, h.doc_no, h.customer_code, m.lot_move_id, m.qty,
+         min(h.doc_date) AS doc_date
+  FROM moves m JOIN heads h USING (company, internal_type, internal_no) GROUP BY ALL),
+expiry AS (
+  SELECT lot_no, max(expires_at) AS expires_at FROM lots_serials WHERE table_name = 'lots' GROUP BY lot_no)
+SELECT o.lot_no, item_code, company, doc_type, doc_no, customer_code, sum(qty) AS qty,
+       CAST(min(doc_date) AS DATE) AS delivered_on,
+       CAST(min(doc_date) AS DATE) > CAST(max(expires_at) AS DATE) AS expired
+FROM once o LEFT JOIN expiry e ON e.lot_no = o.lot_no
+GROUP BY o.lot_no, item_code, company, doc_type, doc_no, customer_code"""
+
+SERIAL_WHEREABOUTS = """
+SELECT m.company, m.item_code, m.lot_no, m.serial_no, m.warehouse_code, h.doc_type, h.doc_no, h.customer_code,
+       CAST(h.doc_date AS DATE) AS moved_on,
+       EXISTS (SELECT 1 FROM stock_lines l WHERE l.company = m.company AND l.internal_type = m.internal_type
+                 AND l.internal_no = m.internal_no AND l.line_no = m.line_no AND l.direction = 'E') AS in_stock
+FROM lots_serials m JOIN stock_docs h USING (company, internal_type, internal_no)
+WHERE m.table_name = 'serial_moves' AND EXISTS (
+  SELECT 1 FROM stock_lines l WHERE l.company = m.company AND l.internal_type = m.internal_type
+    AND l.internal_no = m.internal_no AND l.line_no = m.line_no)
+QUALIFY row_number() OVER (
+  PARTITION BY m.company, m.item_code, m.lot_no, m.serial_no
+  ORDER BY h.doc_date DESC, h.entered_at DESC, h.doc_id DESC, m.line_no DESC, m.track_id DESC) = 1"""
+
+CUSTOMER_CROSSWALK_HISTORY = """
+WITH runs(run_id, seq, as_of) AS (VALUES
+  ('r1', 1, TIMESTAMP '2023-06-30 12:00:00'), ('r2', 2, TIMESTAMP '2023-12-31 12:00:00'),
+  ('r3', 3, TIMESTAMP '2024-06-30 12:00:00'), ('r4', 4, TIMESTAMP '2024-12-31 12:00:00')),
+named AS (
+  SELECT run_id, seq, as_of, company, customer_code, legal_name
+  FROM runs JOIN customer_names ON valid_from <= as_of
+  QUALIFY row_number() OVER (PARTITION BY run_id, company, customer_code ORDER BY valid_from DESC, name_id DESC) = 1),
+mapped AS (
+  SELECT s.run_id, s.seq, s.as_of, s.customer_code AS source_customer_code,
+         max(t.customer_code) AS target_customer_code, CAST(count(DISTINCT t.customer_code) AS INT) AS n_candidates
+  FROM named s LEFT JOIN named t
+    ON t.run_id = s.run_id AND t.company = 'A' AND rtrim(t.legal_name) = rtrim(s.legal_name)
+  WHERE s.company = 'B' GROUP BY ALL)
+SELECT m.run_id, m.as_of, m.source_customer_code, m.target_customer_code, m.n_candidates,
+       p.run_id IS NOT NULL AND p.target_customer_code IS DISTINCT FROM m.target_customer_code AS changed
+FROM mapped m LEFT JOIN mapped p ON p.seq = m.seq - 1 AND p.source_customer_code = m.source_customer_code"""
+
+REMAP_ORDER_ADDRESS = f"""
+SELECT DISTINCT o.order_book, o.order_no, o.customer_code, o.address_id,
+       (SELECT max(t.address_id) FROM delivery_addresses t
+        WHERE t.company = 'A' AND rtrim(t.customer_code) = rtrim(o.customer_code)
+          AND rtrim(t.address_code) = rtrim(a.address_code)) AS new_address_id
+FROM (SELECT order_book, order_no, customer_code, address_id FROM sales_orders WHERE company = 'A'
+      UNION ALL
+      SELECT order_book, order_no, customer_code, address_id FROM ({COPY_SALES_ORDERS})) o
+JOIN delivery_addresses a ON a.company = 'B' AND a.address_id = o.address_id"""

@@ -7,19 +7,24 @@ output under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.operators import alerts, analytics, balances, keys, quality
+from docsync.operators import alerts, analytics, balances, keys, quality, tracking
 from docsync.plans.plan import SyncConfig, SyncPlan
-from docsync.sources.schemas import SCHEMAS
+from docsync.sources.schemas import PARTS, SCHEMAS
 from docsync.sources.tables import Tables, load_tables
 
-DEFAULT = SyncConfig()
+# The run that the jobs make: noon of the last day in the tables, alerts to example addresses.
+DEFAULT = SyncConfig(
+    as_of=dt.datetime(2024, 12, 31, 12), recipients="stock@example.test; sync@example.test"
+)
 
 
 def plan_for(spark: SparkSession, location: str, config: SyncConfig = DEFAULT) -> SyncPlan:
-    return SyncPlan(load_tables(spark, location), config)
+    return SyncPlan(load_tables(spark, location, [*SCHEMAS, *PARTS]), config)
 
 
 def _tables(spark: SparkSession, location: str, *names: str) -> Tables:
@@ -124,6 +129,26 @@ def copy_order_doc_links(spark: SparkSession, location: str) -> DataFrame:
     return plan_for(spark, location).copy_order_doc_links
 
 
+def copy_doc_attachments(spark: SparkSession, location: str) -> DataFrame:
+    return plan_for(spark, location).copy_doc_attachments
+
+
+def copy_lots(spark: SparkSession, location: str) -> DataFrame:
+    return plan_for(spark, location).copy_lots
+
+
+def copy_serials(spark: SparkSession, location: str) -> DataFrame:
+    return plan_for(spark, location).copy_serials
+
+
+def copy_serial_moves(spark: SparkSession, location: str) -> DataFrame:
+    return plan_for(spark, location).copy_serial_moves
+
+
+def copy_order_texts(spark: SparkSession, location: str) -> DataFrame:
+    return plan_for(spark, location).copy_order_texts
+
+
 # Balances ---------------------------------------------------------------------------
 def affected_items(spark: SparkSession, location: str) -> DataFrame:
     return plan_for(spark, location).affected_items
@@ -137,6 +162,16 @@ def recompute_lot_balances(spark: SparkSession, location: str) -> DataFrame:
     return plan_for(spark, location).lot_balances
 
 
+def apply_stock_balances(spark: SparkSession, location: str) -> DataFrame:
+    """The target's stored stock on hand after the run, telling which rows it set."""
+    return plan_for(spark, location).applied_stock_balances
+
+
+def apply_lot_balances(spark: SparkSession, location: str) -> DataFrame:
+    """The target's stored stock by lot after the run, telling which rows it set."""
+    return plan_for(spark, location).applied_lot_balances
+
+
 def stock_balance_snapshot(spark: SparkSession, location: str) -> DataFrame:
     return balances.stock_balance_snapshot(_tables(spark, location, "stock_lines")["stock_lines"])
 
@@ -332,6 +367,16 @@ def document_order_clusters(spark: SparkSession, location: str) -> DataFrame:
 
 
 
+def lot_recall(spark: SparkSession, location: str) -> DataFrame:
+    """Who received each lot, for recalls and for deliveries of expired lots."""
+    return tracking.lot_recall(_tables(spark, location, "lot_moves", "stock_lines", "stock_docs", "lots"))
+
+
+def serial_whereabouts(spark: SparkSession, location: str) -> DataFrame:
+    """Where every serial number is now, for warranty claims and returns."""
+    return tracking.serial_whereabouts(_tables(spark, location, "serial_moves", "stock_lines", "stock_docs"))
+
+
 # Runs that write ---------------------------------------------------------------------
 FIRST_RUN = "run-0001"
 

@@ -23,13 +23,13 @@ from docsync.sources.tables import Tables
 
 @dataclass(frozen=True)
 class SyncConfig:
-    """Parameters of a run."""
+    """Parameters of a run: its time, whom to alert (separated by semicolons), and the rules."""
 
+    as_of: dt.datetime
+    recipients: str
     order_book: int = 105
     doc_type: str = "REM"
     match_book: bool = False
-    as_of: dt.datetime = dt.datetime(2024, 12, 31, 12, 0, 0)
-    recipients: str = "stock@example.test; sync@example.test"
     expiry_mode: str = "idle"
     last_cleared: dt.date | None = None
 
@@ -37,9 +37,9 @@ class SyncConfig:
 class SyncPlan:
     """All steps of one replication run over ``tables``."""
 
-    def __init__(self, tables: Tables, config: SyncConfig | None = None):
+    def __init__(self, tables: Tables, config: SyncConfig):
         self.tables = tables
-        self.config = config or SyncConfig()
+        self.config = config
 
     def persist_decisions(self) -> "SyncPlan":
         """Keeps the document-level decisions in memory (spilling to disk) for a run that
@@ -51,6 +51,10 @@ class SyncPlan:
             self.__dict__[name] = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
+    def use_written(self, step: str, rows: DataFrame) -> None:
+        """Lets later steps read the result of ``step`` as it was written."""
+        self.__dict__[step] = rows
+
     def release(self) -> None:
         for name in ("pending", "headers", "unmatched_customers", "customer_crosswalk",
                      "missing_addresses", "errors", "split", "error_report", "address_crosswalk",

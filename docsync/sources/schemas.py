@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
-    BinaryType,
     BooleanType,
     DataType,
     DecimalType,
@@ -90,37 +89,40 @@ SCHEMAS: dict[str, StructType] = {
     ),
 }
 
-# Tables that this library writes but that are not part of the extracted inputs: the
-# attachment, lot, serial, order-text and balance tables of the target.
-EXTRA_SCHEMAS: dict[str, StructType] = {
-    "doc_attachments": _struct(
-        ("company", S), ("internal_type", S), ("internal_no", S), ("book", I),
-        ("payload", BinaryType()),
+# Files that hold several of the companies' tables, told apart by ``table_name``, and the
+# history of customer names.
+FILE_SCHEMAS: dict[str, StructType] = {
+    "texts": _struct(
+        ("text_id", L), ("table_name", S), ("company", S), ("internal_type", S), ("internal_no", S),
+        ("book", I), ("text", S), ("order_book", I), ("doc_type", S), ("order_no", S),
+        ("order_line_no", I),
     ),
-    "lots": _struct(
-        ("company", S), ("lot_no", S), ("item_code", S), ("supplier_id", L), ("aux_id", L),
-        ("doc_id", L),
+    "lots_serials": _struct(
+        ("track_id", L), ("table_name", S), ("company", S), ("lot_no", S), ("supplier_code", S),
+        ("dispatch_no", S), ("country", S), ("received_at", TS), ("expires_at", TS), ("doc_id", L),
+        ("item_code", S), ("serial_no", S), ("comment", S), ("internal_type", S), ("internal_no", S),
+        ("line_no", I), ("warehouse_code", S),
     ),
-    "serials": _struct(
-        ("company", S), ("item_code", S), ("serial_no", S), ("lot_no", S),
-        ("warehouse_code", S),
+    "stored_balances": _struct(
+        ("balance_id", L), ("table_name", S), ("item_code", S), ("warehouse_code", S), ("qty", DEC),
+        ("lot_no", S),
     ),
-    "serial_moves": _struct(
-        ("company", S), ("internal_type", S), ("internal_no", S), ("line_no", I),
-        ("item_code", S), ("serial_no", S), ("lot_no", S), ("warehouse_code", S),
-    ),
-    "order_texts": _struct(
-        ("company", S), ("book", I), ("doc_type", S), ("doc_no", S), ("order_line_no", I),
-        ("text", S),
-    ),
-    "stock_balances": _struct(
-        ("item_code", S), ("warehouse_code", S), ("qty", DEC),
-    ),
-    "lot_balances": _struct(
-        ("item_code", S), ("warehouse_code", S), ("lot_no", S), ("qty", DEC),
+    "customer_names": _struct(
+        ("name_id", L), ("company", S), ("customer_code", S), ("legal_name", S), ("valid_from", TS),
     ),
 }
 
+# The tables inside the combined files, and the file of each.
+PARTS: dict[str, str] = {
+    "doc_attachments": "texts",
+    "order_texts": "texts",
+    "lots": "lots_serials",
+    "serials": "lots_serials",
+    "serial_moves": "lots_serials",
+    "stock_balances": "stored_balances",
+    "lot_balances": "stored_balances",
+}
+
 # Columns that the extraction promises are never NULL; a row with NULL in one of them is
 # quarantined at load time.
 NEVER_NULL: dict[str, tuple[str, ...]] = {
@@ -146,24 +148,13 @@ NEVER_NULL: dict[str, tuple[str, ...]] = {
     "error_ledger": ("alerted_at", "book", "doc_no", "doc_type"),
 }
 
-# Row identities that the library assigns when it appends rows to a target table.
-ID_COLUMNS: dict[str, str] = {
-    "stock_docs": "doc_id",
-    "stock_lines": "line_id",
-    "lot_moves": "lot_move_id",
-    "sales_orders": "order_id",
-    "order_lines": "order_line_id",
-    "fulfilments": "fulfilment_id",
-    "order_doc_links": "link_id",
-}
-
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
 
 def schema_of(name: str) -> StructType:
     if name in SCHEMAS:
         return SCHEMAS[name]
-    return EXTRA_SCHEMAS[name]
+    return FILE_SCHEMAS[PARTS.get(name, name)]
 
 
 def column_names(name: str) -> list[str]:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.sources.schemas import SCHEMAS, SOURCE, TARGET, schema_of
+from docsync.sources.schemas import PARTS, SCHEMAS, SOURCE, TARGET, schema_of
 
 
 class SchemaMismatch(ValueError):
@@ -83,14 +83,16 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Reads one table and enforces its declared schema."""
-    return check_schema(spark.read.parquet(table_path(location, name)), name)
+    """Reads one table and enforces its declared schema. A table that shares its file with
+    others is the rows that carry its name."""
+    rows = check_schema(spark.read.parquet(table_path(location, PARTS.get(name, name))), name)
+    return rows.filter(F.col("table_name") == F.lit(name)) if name in PARTS else rows
 
 
 def load_tables(
     spark: SparkSession, location: str, names: Iterable[str] | None = None
 ) -> Tables:
-    """The named tables (all extracted tables by default) at ``location``, each read and
+    """The named tables (by default those with a file of their own) at ``location``, each read and
     checked on first use."""
     wanted = list(names) if names is not None else list(SCHEMAS)
     return Tables({n: (lambda n=n: read_table(spark, location, n)) for n in wanted})

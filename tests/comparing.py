@@ -8,6 +8,7 @@ import duckdb
 TABLES = [
     "stock_docs", "stock_lines", "lot_moves", "sales_orders", "order_lines", "fulfilments",
     "order_doc_links", "articles", "warehouses", "customers", "delivery_addresses", "error_ledger",
+    "texts", "lots_serials", "stored_balances", "customer_names",
 ]
 
 

@@ -36,9 +36,22 @@ CASES = [
 ]
 
 
+# Row ids of copied rows are free, apart from being new and unique.
+FREE_IDS = {
+    "copy_stock_lines": "line_id", "copy_lot_moves": "lot_move_id", "copy_sales_orders": "order_id",
+    "copy_order_lines": "order_line_id", "copy_fulfilments": "fulfilment_id", "copy_order_doc_links": "link_id",
+}
+
+
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, dataset, name, sql):
     location = data_dir(dataset)
     df = getattr(jobs, name)(spark, location)
-    assert_same(df, duck_for(location), sql)
+    free = FREE_IDS.get(name)
+    assert_same(df, duck_for(location), sql, [c for c in df.columns if c != free])
+    if free:
+        table = name.removeprefix("copy_")
+        new = [r[0] for r in df.select(free).collect()]
+        top = duck_for(location).execute(f"SELECT max({free}) FROM {table}").fetchone()[0]
+        assert len(set(new)) == len(new) and all(i > top for i in new)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from comparing import data_dir, rows_of_spark
 from docsync.operators import alerts
 from docsync.plans import jobs
-from docsync.plans.plan import SyncConfig, SyncPlan
+from docsync.plans.plan import SyncPlan
 from docsync.plans.sync import RunInterrupted, run_sync
 from docsync.sources.schemas import schema_of
 from docsync.sources.store import Store
@@ -22,6 +22,7 @@ from docsync.sources.tables import load_tables
 
 APPENDED = ("stock_docs", "stock_lines", "lot_moves", "sales_orders", "order_lines", "fulfilments",
             "order_doc_links", "error_ledger")
+FREE_IDS = {"line_id", "lot_move_id", "order_id", "order_line_id", "fulfilment_id", "link_id"}
 
 
 def _store(spark, location):
@@ -32,7 +33,7 @@ def _store(spark, location):
 def first_run(spark):
     location = data_dir("sf0.001")
     store = _store(spark, location)
-    outcome = run_sync(store, SyncConfig(), "run-0001")
+    outcome = run_sync(store, jobs.DEFAULT, "run-0001")
     return location, store, rows_of_spark(outcome)
 
 
@@ -59,7 +60,7 @@ def test_outcome_agrees_with_the_steps(spark, first_run):
 def test_second_run_adds_nothing(spark, first_run):
     _, store, _ = first_run
     before = {n: store.tables()[n].count() for n in APPENDED}
-    second = run_sync(store, SyncConfig(), "run-0002")
+    second = run_sync(store, jobs.DEFAULT, "run-0002")
     assert second.filter(F.col("accepted")).count() == 0
     assert second.filter(F.col("newly_alerted")).count() == 0
     after = {n: store.tables()[n].count() for n in APPENDED}
@@ -71,16 +72,17 @@ def test_stopped_run_is_invisible_and_rerun_equals_one_run(spark, first_run):
     store = _store(spark, location)
     before = {n: store.tables()[n].count() for n in APPENDED}
     with pytest.raises(RunInterrupted):
-        run_sync(store, SyncConfig(), "run-0001", stop_after_writes=5)
+        run_sync(store, jobs.DEFAULT, "run-0001", stop_after_writes=5)
     assert store.committed() == []
     assert {n: store.tables()[n].count() for n in APPENDED} == before
-    rerun = run_sync(store, SyncConfig(), "run-0001")
+    rerun = run_sync(store, jobs.DEFAULT, "run-0001")
     assert rows_of_spark(rerun) == outcome
 
     single = _store(spark, location)
-    run_sync(single, SyncConfig(), "run-0001")
+    run_sync(single, jobs.DEFAULT, "run-0001")
     for name in APPENDED:
-        cols = schema_of(name).fieldNames()
+        # The ids of copied rows are free.
+        cols = [c for c in schema_of(name).fieldNames() if c not in FREE_IDS]
         assert rows_of_spark(store.tables()[name], cols) == rows_of_spark(single.tables()[name], cols), name
 
 
@@ -117,7 +119,7 @@ def test_audit_counts_match_the_steps(spark, first_run):
 def test_ledger_expiry_rule(spark, as_of, last_cleared, mode, pending_empty, emptied):
     tables = load_tables(spark, data_dir("odd"))
     ledger = tables.target("error_ledger")
-    pending = SyncPlan(tables).pending
+    pending = SyncPlan(tables, jobs.DEFAULT).pending
     if pending_empty:
         pending = pending.filter(F.lit(False))
     out = alerts.expire_error_ledger(ledger, pending, as_of, last_cleared, mode)
