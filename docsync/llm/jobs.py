@@ -37,8 +37,8 @@ def tokenizer(name: str = "byte_bpe_50k.json") -> str:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents packed into training sequences of at most 2,048 tokens."""
-    return packing.pack_documents(documents(spark, folder), tokenizer(), 2048)
+    """Where each piece of a document lies in training sequences of at most 2,048 tokens."""
+    return packing.pack_documents(documents(spark, folder), tokenizer(), 2048).drop("ids")
 
 
 def curve_shards(spark: SparkSession, folder: str) -> DataFrame:

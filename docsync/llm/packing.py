@@ -26,7 +26,7 @@ from docsync.llm.pretokens import coder
 from docsync.llm.stages import spread, stored
 from docsync.llm.textbatch import chunks
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0,
@@ -34,8 +34,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     """Each document's tokens and its end id, as one piece, or cut if over ``capacity``.
 
     Only the first piece of a cut document may be shorter than ``capacity``. A null text is
-    an empty one, whose piece is the end id alone. ``ids_crc32`` is the checksum of the
-    piece's ids as little-endian unsigned 32-bit numbers.
+    an empty one, whose piece is the end id alone. ``ids`` are the piece's token ids and
+    ``ids_crc32`` is their checksum as little-endian unsigned 32-bit numbers.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = coder(tokenizer)
@@ -52,10 +52,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
                              for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
                     at += size
                 doc, k, start, length, crc = map(np.array, zip(*rows, strict=True))
+                # The pieces follow each other without gaps, so their ids are one run, cut at the ends.
+                ends = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(doc)), pa.array(k, pa.int32()),
-                     pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                     pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
+                     pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32)))],
+                    names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(cut, PIECES)
@@ -173,3 +176,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
     """Tokenizes documents and packs them; one row for each piece, repeated rows included."""
     return pack(stored(token_pieces(docs, tokenizer, capacity), "pieces"), capacity)
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """The training sequences of ``packed`` pieces, one row each: sequence_id, the token ids,
+    and ``pieces``, which says from where in which document the ids at each offset come."""
+    names = ["offset", "length", "doc_id", "piece", "start"]
+    parts = F.sort_array(F.collect_list(F.struct(*names, "ids")))
+    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.flatten("parts.ids").alias("ids"),
+        F.transform("parts", lambda p: F.struct(*[p[c].alias(c) for c in names])).alias("pieces"))
