@@ -42,15 +42,19 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents in 24 shards of near equal size, close in language, source and length."""
+    """Writes all documents to 24 shards of near equal size, close in language, source and
+    length, and lists what the shards hold."""
     docs, cells = documents(spark, folder), 32
     dimensions = {
         "lang": F.pmod(F.xxhash64("lang"), F.lit(cells)),
         "source": F.pmod(F.xxhash64("source"), F.lit(cells)),
         "length": F.least(F.floor(2 * F.log2(1 + F.octet_length("text"))), F.lit(cells - 1)),
     }
-    return sharding.curve_shards(docs, 24, dimensions).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    sharded, path = sharding.curve_shards(docs, 24, dimensions), fresh_work_dir(spark, "shards")
+    sharding.write_shards(sharded, path)
+    return sharding.read_shards(spark, path, sharded.schema).select(
+        "doc_id", sharding.stored_size(F.col("text")).alias("size"),
+        sharding.checksum(F.col("text")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docsync.llm.stages import stored
 
@@ -56,37 +57,61 @@ def hilbert_index(point: list[Column], bits: int) -> Column:
     return F.aggregate(levels, state, step, gray)
 
 
+def stored_size(text: Column) -> Column:
+    """UTF-8 bytes of the text, none for null, plus 8."""
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long")
+
+
+def checksum(text: Column) -> Column:
+    """CRC-32 of the text; null counts as empty."""
+    return F.crc32(F.coalesce(text, F.lit("")).cast("binary"))
+
+
 def curve_shards(docs: DataFrame, shards: int, dimensions: dict[str, Column], bits: int = 5,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Assigns every row to a shard, with near equal bytes in each.
+    """Assigns every row to a shard, with near equal bytes (``stored_size``) in each.
 
-    Returns id, size (UTF-8 bytes of the text, none for null, plus 8), text_crc32, shard and
-    slot (place in the shard, gapless from 0). ``dimensions`` are integer columns that lie
-    between 0 and 2**bits - 1; null counts as 0. Rows with the same place on the curve are
-    ordered by size, text and id, so equal texts with equal metadata stay together, and
-    which of several fully equal rows gets which slot makes no difference.
+    Returns all columns of ``docs``, shard and slot (place in the shard, gapless from 0).
+    ``dimensions`` are integer columns that lie between 0 and 2**bits - 1; null counts as 0.
+    Rows with the same place on the curve are ordered by size, text and id, so equal texts
+    with equal metadata stay together, and which of several fully equal rows gets which slot
+    makes no difference.
     """
     rows = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"),
-        (F.coalesce(F.octet_length(text_col), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), stored_size(F.col(text_col)).alias("size"),
+        checksum(F.col(text_col)).alias("crc"),
         hilbert_index([F.coalesce(c, F.lit(0)) for c in dimensions.values()], bits).alias("place"))
-    order = ["place", "size", "text_crc32", "doc_id"]
+    order = ["place", "size", "crc", "id"]
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = stored(rows, "curve").repartitionByRange(n, *order).withColumn("part", F.spark_partition_id())
-    ranged = stored(ranged, "curve-ranges")
-    totals = ranged.groupBy("part").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"))
+    # The documents move once. Their numbers rise along the curve, by one within each part.
+    ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order).select(
+        "doc", "size", F.monotonically_increasing_id().alias("row"))
+    ranged = stored(ranged, "curve").withColumn("part", F.shiftright("row", 33))
+    sizes = ranged.select("part", "row", "size")
     up_to = Window.orderBy("part")
-    totals = totals.select(
+    totals = sizes.groupBy("part").agg(F.sum("size").alias("bytes")).select(
         "part", (F.sum("bytes").over(up_to) - F.col("bytes")).alias("bytes_before"),
         F.sum("bytes").over(Window.partitionBy()).alias("all_bytes"))
-    within = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = ranged.withColumn("through", F.sum("size").over(within)).join(totals, "part")
+    within = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = sizes.withColumn("through", F.sum("size").over(within)).join(totals, "part")
     # A row belongs to the shard in which its middle byte falls.
     middle = F.col("bytes_before") + F.col("through") - F.col("size") / 2
     placed = placed.withColumn("shard", F.least(F.floor(middle * shards / F.col("all_bytes")), F.lit(shards - 1)).cast("int"))
-    runs = placed.groupBy("shard", "part").agg(F.count("*").alias("n"))
-    runs = runs.select("shard", "part", (F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")).alias("before"))
-    slot = F.row_number().over(Window.partitionBy("part", "shard").orderBy(*order)) - 1
-    return placed.withColumn("slot", slot).join(runs, ["shard", "part"]).select(
-        F.col("doc_id").alias(id_col), "size", "text_crc32", "shard", (F.col("slot") + F.col("before")).alias("slot"))
+    # Each shard is a run of rows in each of its parts: a small table, whatever the number of rows.
+    runs = placed.groupBy("shard", "part").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    length = F.col("last") - F.col("first") + 1
+    runs = runs.withColumn("before", F.sum(length).over(Window.partitionBy("shard").orderBy("part")) - length)
+    inside = (ranged["part"] == runs["part"]) & ranged["row"].between(runs["first"], runs["last"])
+    return ranged.join(F.broadcast(runs), inside).select(
+        "doc.*", "shard", (F.col("before") + F.col("row") - F.col("first")).alias("slot"))
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Writes the rows of ``curve_shards`` as Parquet, with a folder for each shard and the rows
+    of each file in the order of the curve, so readers can skip files and row groups."""
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``write_shards`` wrote; ``schema`` is that of the rows it was given."""
+    return spark.read.schema(schema).parquet(path)
