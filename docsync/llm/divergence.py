@@ -4,7 +4,8 @@ Two histograms describe a text: how its characters divide into classes, and how
 divide into the language's most common words and all others. The references come from the
 whole corpus, language by language: word shares over all its words, and for the characters
 the median document. A document fails if the Jensen-Shannon distance to either reference is
-too large; texts too short for a histogram to mean anything are not judged by it. All work is done by column expressions on whole texts.
+too large. Few words stray further from their language's shares by chance alone, so the limit
+for words is wider for short texts. All work is done by column expressions on whole texts.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from docsync.llm.columns import let, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 COMMON = 16  # common words in a language's reference
+STEADY = 100  # words from which on the limit for the word distance stays the same
+# How much wider the limit is for fewer words, by 1 / sqrt(words): as large a share of the short
+# texts as of the long ones lies beyond it.
+CHANCE = 1.2
 TRACKED = 10_000  # words that the sketch of a language's vocabulary keeps counts for
 
 
@@ -97,7 +102,7 @@ def _with_reference(docs: DataFrame, references: DataFrame, lang_col: str) -> Da
     return docs.join(F.broadcast(ref), F.col(lang_col).eqNullSafe(F.col("__ref.ref_lang")), "left")
 
 
-def measure(docs: DataFrame, common: DataFrame, least_words: int = 100, text_col: str = "text",
+def measure(docs: DataFrame, common: DataFrame, least_words: int = 20, text_col: str = "text",
             lang_col: str = "lang", name: str = "quality") -> DataFrame:
     """``docs`` with a struct column ``name``: the text's counts, the shares of its character
     classes, and the distance of its words from its language's in ``common`` (null under
@@ -136,7 +141,7 @@ def judge(measured: DataFrame, most_class_distance: float = 0.3, most_word_dista
     by language and over all texts with a word, is the reference for the classes; texts with
     fewer than ``least_chars`` characters in words are not held against it. Base rules come
     first: under 20 words, or over 30 % of the words in repeated windows of eight words,
-    fails. Rows keep all their columns, repeated rows included.
+    fails. ``most_word_distance`` holds from ``STEADY`` words on. Rows keep all their columns, repeated rows included.
     """
     m = F.col(name)
     medians = [F.percentile_approx(m["classes"][i], 0.5, 1000) for i in range(6)]
@@ -144,8 +149,9 @@ def judge(measured: DataFrame, most_class_distance: float = 0.3, most_word_dista
         shares(F.array(*medians)).alias("ref_classes"))
     distance = F.when(m["word_chars"] >= least_chars, jensen_shannon(m["classes"], F.col("__ref.ref_classes")))
     failed = (m["n_words"] < 20) | (100 * m["n_repeat_words"] > 30 * m["n_words"])
+    wider = CHANCE * F.greatest(1 / F.sqrt(F.greatest(m["n_words"], F.lit(1))) - STEADY ** -0.5, F.lit(0.0))
     far = (F.coalesce(distance, F.lit(0.0)) > most_class_distance) | (
-        F.coalesce(m["word_distance"], F.lit(0.0)) > most_word_distance)
+        F.coalesce(m["word_distance"], F.lit(0.0)) > most_word_distance + wider)
     verdict = m.withField("class_distance", distance).withField("base_failed", failed).withField("kept", ~failed & ~far)
     return _with_reference(measured, usual, lang_col).select(
         *[measured[c] for c in measured.columns if c != name], verdict.alias(name))
