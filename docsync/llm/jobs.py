@@ -22,7 +22,10 @@ from docsync.llm import (
     repeated_words,
     sharding,
     simhash,
+    source_divergence,
     token_counts,
+    vector_codes,
+    weighted_samples,
 )
 from docsync.llm.stages import stored
 from docsync.session import fresh_work_dir
@@ -103,3 +106,18 @@ def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every text has e-mail and IP addresses, card and phone numbers, or credentials."""
     return personal.list_spans(documents(spark, folder))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source of a language is from every other one, and which terms set it apart."""
+    return source_divergence.audit_sources(documents(spark, folder))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every text, and how alike it is to that of an edited and of the next text."""
+    return weighted_samples.fingerprint(documents(spark, folder))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as eight codes of one byte, with the error that this makes."""
+    return vector_codes.compress(spark.read.parquet(f"{folder}/embeddings.parquet"))
