@@ -148,7 +148,7 @@ def encode(kept: DataFrame, codebooks: list[np.ndarray], scale: int) -> DataFram
                  pa.array([e if e < 1 << 63 else None for e in errors.tolist()], pa.int64())],
                 names=["id", "label", "code", "error"])
 
-    schema = kept.select("id", "label", F.lit("").alias("code"), F.lit(0).cast("long").alias("error")).schema
+    schema = kept.select("id", "label").schema.add("code", "string").add("error", "long")
     return kept.select("id", "label", "vector").mapInArrow(codes, schema)
 
 
