@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from docsync.llm.stages import stored
@@ -30,7 +30,7 @@ HELD = 500_000  # counts that a task holds before it passes them on
 AT_ONCE = 1 << 20  # bytes of a text that are cut into terms at once
 # ASCII letters in lower case and all bytes of other characters stay; the rest separates terms.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-BITMAPS = "lang string, block int, source string, n long, bits binary, terms int, size decimal(38,0)"
+BITMAPS = "lang string, block int, source string, n long, bits binary, terms int"
 
 
 def terms(text: bytes) -> Iterator[list[bytes]]:
@@ -89,6 +89,13 @@ def share(n: Column, size: Column) -> Column:
     return F.call_function("div", whole, size.cast("decimal(38,0)")).cast("long") + 1
 
 
+def in_blocks(rows: DataFrame) -> GroupedData:
+    """``rows`` by language and block. They are dealt out by both, as otherwise Spark would leave
+    all blocks of a language in the task where a join by language has put them."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, "lang", "block").groupBy("lang", "block")
+
+
 def count_bitmaps(kept: DataFrame, languages: DataFrame) -> DataFrame:
     """For each (lang, block, source, n), the block's terms that occur ``n`` times in the source.
 
@@ -115,7 +122,7 @@ def count_bitmaps(kept: DataFrame, languages: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("n_terms") / BLOCK)
     blocked = kept.join(languages.select("lang", "n_terms"), "lang").select(
         "lang", F.pmod(F.xxhash64("term"), blocks).cast("int").alias("block"), "counts")
-    return blocked.groupBy("lang", "block").applyInArrow(build, BITMAPS.rsplit(",", 2)[0])
+    return in_blocks(blocked).applyInArrow(build, BITMAPS)
 
 
 def block_distances(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -190,7 +197,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 30, most_terms: int = 50, t
     sized = blocks.join(groups, "lang").select(
         "lang", "block", "source", F.lit(-1).cast("long").alias("n"), F.lit(None).cast("binary").alias("bits"), "terms", "size")
     both = bitmaps.withColumn("size", F.lit(None).cast("decimal(38,0)")).unionByName(sized)
-    sums = both.groupBy("lang", "block").applyInArrow(
+    sums = in_blocks(both).applyInArrow(
         block_distances, "lang string, source string, item string, value long").groupBy("lang", "source", "item").agg(
         F.sum("value").alias("value"))
     sums = sums.unionByName(sums.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
