@@ -43,17 +43,20 @@ def weights(text: Column, other: Column) -> Column:
     def marked(t: Column, mark: int) -> Column:
         return F.transform(words_of(t), lambda w: F.shiftleft(F.xxhash64(w), 1).bitwiseOR(F.lit(mark)))
 
-    def counted(terms: Column) -> Column:  # sorted, so a word's places follow each other
-        term = lambda i: F.shiftright(F.get(terms, i), 1)
-        starts = F.filter(F.sequence(F.lit(0), F.size(terms)), lambda i: ~term(i).eqNullSafe(term(i - 1)))
-
-        def entry(start: Column, stop: Column) -> Column:
-            n_other = F.when(stop == start + 1, F.get(terms, start).bitwiseAND(F.lit(1)).cast("int")).otherwise(F.size(
-                F.filter(F.slice(terms, start + 1, stop - start), lambda x: x.bitwiseAND(F.lit(1)) == 1)))
-            return F.struct(term(start).alias("term"), (stop - start - n_other).alias("n"), n_other.alias("n_other"))
-
-        return let(starts, lambda s: F.zip_with(
-            F.slice(s, F.lit(1), F.size(s) - 1), F.slice(s, F.lit(2), F.size(s) - 1), entry))
+    def counted(terms: Column) -> Column:
+        # Sorted, a word's places in the first text follow each other, then those in the other.
+        value, word = lambda i: F.get(terms, i), lambda i: F.shiftright(F.get(terms, i), 1)
+        cuts = F.filter(F.sequence(F.lit(0), F.size(terms)), lambda i: ~value(i).eqNullSafe(value(i - 1)))
+
+        def entry(cuts: Column, k: Column) -> Column:
+            start, stop = F.get(cuts, k), F.get(cuts, k + 1)
+            in_other = value(start).bitwiseAND(F.lit(1)) == 1
+            n_other = F.when(in_other, stop - start).when(word(start) == word(stop), F.get(cuts, k + 2) - stop).otherwise(0)
+            found = F.struct(word(start).alias("term"), F.when(in_other, 0).otherwise(stop - start).alias("n"), n_other.alias("n_other"))
+            return F.when(in_other & word(start).eqNullSafe(word(start - 1)), None).otherwise(found)  # counted already
+
+        return let(cuts, lambda c: F.filter(
+            F.transform(F.sequence(F.lit(0), F.size(c) - 2), lambda k: entry(c, k)), lambda e: e.isNotNull()))
 
     both = F.sort_array(F.concat(marked(text, 0), marked(other, 1)))
     return let(both, lambda t: F.when(F.size(t) > 0, counted(t)))
