@@ -40,35 +40,51 @@ def chunks(batch: pa.RecordBatch, column: str = "text",
         start = stop
 
 
+PRIME = (1 << 31) - 1
+
+
+def reduced(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers modulo ``PRIME``: what lies above 31 bits is added to the rest."""
+    for _ in range(3):
+        x = (x & np.uint64(PRIME)) + (x >> np.uint64(31))
+    return np.where(x == PRIME, np.uint64(0), x)
+
+
 class PowerSums:
     """Hashes of any part of a sequence in constant time each.
 
-    With symbols t[i] and an odd base R, the part [a, b) has the hash
-    (S[b] - S[a]) / R**a modulo 2**64, where S are running sums of t[i] * R**i. Odd numbers
-    have inverses there, so equal parts get equal hashes wherever they stand.
+    With symbols t[i] and a base R, the part [a, b) has the hash (S[b] - S[a]) / R**a modulo a
+    prime, where S are running sums of t[i] * R**i; so equal parts get equal hashes wherever
+    they stand. Two bases read one half of each symbol's bits each and give 62 bits together.
+    Symbols should have been spread over 62 bits by ``mixed``. (Modulo a power of two, some
+    regular strings would collide for every base.)
     """
 
-    def __init__(self, base: int = 0x9E3779B97F4A7C15):
-        self._base = base | 1
-        self._inverse = pow(self._base, -1, 1 << 64)
-        self._up = self._down = np.ones(1, np.uint64)
+    def __init__(self, bases: tuple[int, int] = (0x5DEECE66, 0x2545F491)):
+        self._factors = [(r, pow(r, -1, PRIME)) for r in bases]
+        self._powers = [[np.ones(1, np.uint64)] * 2 for _ in bases]
 
     def _grow(self, n: int) -> None:
-        if len(self._up) < n:
-            size = 1 << int(n - 1).bit_length()
-            for name, factor in (("_up", self._base), ("_down", self._inverse)):
-                powers = np.full(size, factor, np.uint64)
-                powers[0] = 1
-                setattr(self, name, np.multiply.accumulate(powers))
+        for factors, powers in zip(self._factors, self._powers, strict=True):
+            for k, factor in enumerate(factors):
+                while len(powers[k]) < n:
+                    step = np.uint64(pow(factor, len(powers[k]), PRIME))
+                    powers[k] = np.concatenate([powers[k], reduced(powers[k] * step)])
 
     def sums(self, symbols: np.ndarray) -> np.ndarray:
-        self._grow(len(symbols) + 1)
-        out = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(symbols * self._up[:len(symbols)], out=out[1:])
+        """The running sums of both bases, to be given to ``parts``."""
+        n = len(symbols)
+        self._grow(n + 1)
+        out = np.zeros((2, n + 1), np.uint64)
+        for half, (up, _) in enumerate(self._powers):
+            own = (symbols >> np.uint64(31 * half)) & np.uint64(PRIME)
+            np.cumsum(reduced(own * up[:n]), out=out[half, 1:])
         return out
 
     def parts(self, sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-        return mixed((sums[stop] - sums[start]) * self._down[start])
+        first, second = (reduced(reduced(s[stop] - s[start]) * down[start])
+                         for s, (_, down) in zip(sums, self._powers, strict=True))
+        return mixed(first << np.uint64(31) | second)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

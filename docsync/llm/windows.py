@@ -25,7 +25,7 @@ from docsync.llm.textbatch import PowerSums, chunks, mixed, ragged
 
 BUCKETS = 8  # per shuffle partition; a bucket is the unit that a task holds in memory
 PACKED = "bucket int, strings binary, lengths binary, minimisers binary, string binary, doc binary, start binary"
-HASH, CHECK = PowerSums(), PowerSums(0xD1342543DE82EF95)
+HASH, CHECK = PowerSums(), PowerSums((0x41C64E6D, 0x19660D35))
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
