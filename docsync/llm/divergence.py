@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsync.llm.columns import let, words_of
+from docsync.llm.stages import stored
 
 SYMBOLS = "[#*$%&|<>]"
 COMMON = 16  # common words in a language's reference
@@ -23,7 +24,6 @@ STEADY = 100  # words from which on the limit for the word distance stays the sa
 # How much wider the limit is for fewer words, by 1 / sqrt(words): as large a share of the short
 # texts as of the long ones lies beyond it.
 CHANCE = 1.2
-TRACKED = 10_000  # words that the sketch of a language's vocabulary keeps counts for
 
 
 def repeated_words(hashes: Column, window: int) -> Column:
@@ -88,12 +88,16 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per language: hashes of its common words, and their shares with that of all others last."""
     words = docs.select(F.col(lang_col).alias("ref_lang"), F.explode(words_of(F.col(text_col))).alias("word"))
-    words = words.groupBy("ref_lang").agg(
-        F.expr(f"approx_top_k(word, {COMMON}, {TRACKED})").alias("top"), F.count("*").alias("n"))
-    top_shares = F.transform("top", lambda x: x["count"] / F.col("n"))
+    counts = stored(words.groupBy("ref_lang", "word").agg(F.count("*").alias("n")), "word-counts")
+    totals = counts.groupBy(F.col("ref_lang").alias("of")).agg(F.sum("n").alias("total"))
+    rank = F.row_number().over(Window.partitionBy("ref_lang").orderBy(F.desc("n"), "word"))
+    top = counts.withColumn("rank", rank).filter(F.col("rank") <= COMMON).groupBy("ref_lang").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "word", "n"))).alias("top"))
+    top_shares = F.transform("top", lambda x: x["n"] / F.col("total"))
     rest = F.lit(1.0) - F.aggregate(top_shares, F.lit(0.0), lambda a, x: a + x)
-    return words.select("ref_lang", F.transform("top", lambda x: F.xxhash64(x["item"])).alias("ref_words"),
-                        F.concat(top_shares, F.array(rest)).alias("ref_shares"))
+    return top.join(totals, F.col("ref_lang").eqNullSafe(F.col("of"))).select(
+        "ref_lang", F.transform("top", lambda x: F.xxhash64(x["word"])).alias("ref_words"),
+        F.concat(top_shares, F.array(rest)).alias("ref_shares"))
 
 
 def _with_reference(docs: DataFrame, references: DataFrame, lang_col: str) -> DataFrame:
@@ -106,7 +110,8 @@ def measure(docs: DataFrame, common: DataFrame, least_words: int = 20, text_col:
             lang_col: str = "lang", name: str = "quality") -> DataFrame:
     """``docs`` with a struct column ``name``: the text's counts, the shares of its character
     classes, and the distance of its words from its language's in ``common`` (null under
-    ``least_words`` words). A null text has no words; a null language is one of its own."""
+    ``least_words`` words). A null text has no words; a null language is one of its own. A
+    column of ``docs`` that is called ``name`` is replaced."""
     text = F.col(text_col)
 
     def word_distance(hashes: Column) -> Column:
@@ -130,7 +135,8 @@ def measure(docs: DataFrame, common: DataFrame, least_words: int = 20, text_col:
     classes_of = lambda n: let(uncommon_characters(text), lambda u: character_classes(text, u, n))
     result = let(words_of(text), lambda w: let(F.length(F.array_join(w, "")), lambda n: let(
         F.transform(w, lambda x: F.xxhash64(x)), lambda h: let(classes_of(n), lambda c: measured(w, n, h, c)))))
-    return _with_reference(docs, common, lang_col).select(*[docs[c] for c in docs.columns], result.alias(name))
+    return _with_reference(docs, common, lang_col).select(
+        *[docs[c] for c in docs.columns if c.lower() != name.lower()], result.alias(name))
 
 
 def judge(measured: DataFrame, most_class_distance: float = 0.3, most_word_distance: float = 0.3,

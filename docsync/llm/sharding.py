@@ -71,14 +71,15 @@ def curve_shards(docs: DataFrame, shards: int, dimensions: dict[str, Column], bi
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Assigns every row to a shard, with near equal bytes (``stored_size``) in each.
 
-    Returns all columns of ``docs``, shard and slot (place in the shard, gapless from 0).
+    Returns all columns of ``docs``, shard and slot (place in the shard, gapless from 0); columns
+    of ``docs`` with these two names are replaced.
     ``dimensions`` are integer columns that lie between 0 and 2**bits - 1; null counts as 0.
     Rows with the same place on the curve are ordered by size, text and id, so equal texts
     with equal metadata stay together, and which of several fully equal rows gets which slot
     makes no difference.
     """
     rows = docs.select(
-        F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), stored_size(F.col(text_col)).alias("size"),
+        F.struct(*[c for c in docs.columns if c.lower() not in ("shard", "slot")]).alias("doc"), F.col(id_col).cast("long").alias("id"), stored_size(F.col(text_col)).alias("size"),
         checksum(F.col(text_col)).alias("crc"),
         hilbert_index([F.coalesce(c, F.lit(0)) for c in dimensions.values()], bits).alias("place"))
     order = ["place", "size", "crc", "id"]

@@ -1,4 +1,5 @@
-"""Texts that simple hashes confuse, and leaked passages against a plain comparison.
+"""Texts that simple hashes confuse, leaked passages and common words against a plain
+comparison, and columns that are named like an operator's own.
 
 All texts are made up for these tests.
 """
@@ -6,14 +7,16 @@ All texts are made up for these tests.
 import os
 import random
 import re
+from collections import Counter
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docsync.llm import contamination, repeated_words
+from docsync.llm import contamination, divergence, repeated_words, sharding
 from docsync.llm.pretokens import PieceCoder
 from docsync.llm.textbatch import PowerSums, mixed
 
@@ -90,3 +93,22 @@ def test_leaks_equal_a_plain_comparison(spark, monkeypatch, blocks_of):
     got = sorted(tuple(r) for r in found.collect())
     assert got == sorted(set(leaks(docs, items)))
     assert len({item for _, item, _ in got}) > 12
+
+
+def test_common_words_are_exact_in_a_large_vocabulary(spark):
+    # More rare words than a sketch would track, and common ones that are close to each other.
+    words = [f"rare{i}" for i in range(12_000)] + [f"w{k}" for k in range(20) for _ in range(40 + k)]
+    random.Random(2).shuffle(words)
+    docs = spark.createDataFrame([(" ".join(words[i::50]), None) for i in range(50)], "text string, lang string")
+    row = divergence.common_words(docs).first()
+    want = [n / len(words) for _, n in Counter(words).most_common(16)]
+    assert row.ref_shares == pytest.approx([*want, 1 - sum(want)])
+
+
+def test_columns_named_like_the_operators_own_are_replaced(spark):
+    docs = spark.createDataFrame([(i, "one two " * i, "en", "x", 9, 9) for i in range(30)],
+                                 "doc_id long, text string, lang string, quality string, shard int, Slot int")
+    judged = divergence.judge(divergence.measure(docs, divergence.common_words(docs)))
+    assert judged.select("quality.n_words").agg(F.max("n_words")).first()[0] == 58
+    sharded = sharding.curve_shards(docs, 3, {"length": F.lit(1)})
+    assert {r.shard for r in sharded.select("shard", "slot").collect()} == {0, 1, 2}
