@@ -44,10 +44,11 @@ PRIME = (1 << 31) - 1
 
 
 def reduced(x: np.ndarray) -> np.ndarray:
-    """64-bit numbers modulo ``PRIME``: what lies above 31 bits is added to the rest."""
-    for _ in range(3):
+    """Numbers of up to 62 bits modulo ``PRIME``, with ``PRIME`` itself for some zeros: what lies
+    above 31 bits is added to the rest."""
+    for _ in range(2):
         x = (x & np.uint64(PRIME)) + (x >> np.uint64(31))
-    return np.where(x == PRIME, np.uint64(0), x)
+    return x
 
 
 class PowerSums:
@@ -84,6 +85,8 @@ class PowerSums:
     def parts(self, sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         first, second = (reduced(reduced(s[stop] - s[start]) * down[start])
                          for s, (_, down) in zip(sums, self._powers, strict=True))
+        first[first == PRIME] = 0
+        second[second == PRIME] = 0
         return mixed(first << np.uint64(31) | second)
 
 
