@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsync.functions.joins import join_same
 from docsync.functions.text import is_code, text_key
 from docsync.sources.tables import Tables
 
@@ -45,7 +44,11 @@ def pending_documents(tables: Tables, order_book: int = 105, doc_type: str = "RE
     target book, or under a NULL book, hides the source document. ``match_book=True``
     also requires equal books, and then a NULL book hides nothing.
     """
-    heads = source_headers(tables, doc_type)
+    return _not_in_target(source_headers(tables, doc_type), tables, order_book, match_book)
+
+
+def _not_in_target(heads: DataFrame, tables: Tables, order_book: int, match_book: bool) -> DataFrame:
+    """The rows of ``heads`` that fulfil an order of ``order_book`` and that the target lacks."""
     ful = _fulfilled_internal_keys(tables, order_book)
     heads = heads.join(
         ful,
@@ -82,15 +85,16 @@ def flag_known_errors(pending: DataFrame, ledger: DataFrame) -> DataFrame:
     return out.select(*pending.columns, F.coalesce(F.col("l_hit"), F.lit(False)).alias("already_alerted"))
 
 
-def pending_headers(tables: Tables, pending: DataFrame) -> DataFrame:
-    """Pending documents with the customer and address of their source header.
+def pending_headers(tables: Tables, order_book: int = 105, doc_type: str = "REM",
+                    match_book: bool = False) -> DataFrame:
+    """``pending_documents`` with the customer and address of their source header.
 
     When repeated extraction rows of one header disagree, the row with the greatest
     ``doc_id`` is taken.
     """
-    heads = tables.source("stock_docs").select(*HEADER_KEY, "doc_id", "customer_code", "address_id")
-    joined = join_same(pending.select(*HEADER_KEY), heads, HEADER_KEY)
-    picked = joined.groupBy(*HEADER_KEY).agg(
+    heads = tables.source("stock_docs").filter(is_code("doc_type", doc_type)).select(
+        *HEADER_KEY, "doc_id", "customer_code", "address_id")
+    picked = _not_in_target(heads, tables, order_book, match_book).groupBy(*HEADER_KEY).agg(
         F.max_by(F.struct("customer_code", "address_id"), "doc_id").alias("h")
     )
     return picked.select(*HEADER_KEY, "h.customer_code", "h.address_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from docsync.functions.joins import join_same
 from docsync.functions.sequence import number_rows
 from docsync.functions.text import all_digits, digits_as_long, text_key
-from docsync.operators.detect import DOC_KEY, HEADER_KEY
+from docsync.operators.detect import HEADER_KEY
 from docsync.sources.tables import Tables
 
 NUMBER_WIDTH = 8
@@ -79,21 +79,16 @@ def new_doc_ids(tables: Tables, numbered: DataFrame) -> DataFrame:
     return out.withColumn("new_doc_id", (base + F.col("before") + F.col("seq")).cast("long")).drop("before")
 
 
-def document_key_map(tables: Tables, split: DataFrame, crosswalk: DataFrame,
-                     addresses: DataFrame) -> DataFrame:
+def document_key_map(tables: Tables, decisions: DataFrame) -> DataFrame:
     """One row per accepted document: its source keys and the target's internal number,
     customer, address and header id.
 
     The finished map is checkpointed: it keeps its numbers and ids when the target's tables
-    grow afterwards, and every copy reads the same values. Both
-    crosswalks hold at most one row per document and are joined ``left``, so the numbered
-    rows are exactly the accepted documents.
+    grow afterwards, and every copy reads the same values.
     """
-    accepted = split.filter(F.col("accepted")).select(*HEADER_KEY)
-    km = join_same(accepted, crosswalk.select(*DOC_KEY, "target_customer_code"), DOC_KEY, "left")
-    km = join_same(km, addresses.select(*DOC_KEY, "target_address_id"), DOC_KEY, "left")
+    accepted = decisions.filter(F.col("accepted"))
     carry = ["target_customer_code", "target_address_id"]
-    numbered = new_doc_ids(tables, assign_internal_numbers(tables, km, carry))
+    numbered = new_doc_ids(tables, assign_internal_numbers(tables, accepted, carry))
     return numbered.select(*KEY_MAP_COLUMNS).checkpoint()
 
 

@@ -1,13 +1,17 @@
 """Referential validation of pending documents and the customer and address crosswalks.
 
-Every check is one set-based pass over all pending documents; each returns error rows of
-the same shape (business key, ``rule``, ``value``) so that they fold into one report.
+All pending documents are checked together: the codes on their lines by one join with the
+masters, their customers and addresses by one chain of joins. Errors have one shape (business
+key, ``rule``, ``value``) so that they fold into one report.
 A document is accepted only when no check reports it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsync.functions.joins import join_same
@@ -35,9 +39,11 @@ RULE_TEXT = {
 
 ERROR_COLUMNS = [*DOC_KEY, "rule", "value"]
 
-
-def _errors(df: DataFrame, rule: str, value_col: str) -> DataFrame:
-    return df.select(*DOC_KEY, F.lit(rule).alias("rule"), F.col(value_col).cast("string").alias("value"))
+# Codes on the lines by the rule that checks them: the column, and the master that must hold it.
+LINE_CODES = {
+    "missing_item": ("item_code", "articles"),
+    "missing_warehouse": ("warehouse_code", "warehouses"),
+}
 
 
 def document_lines(tables: Tables, pending: DataFrame, cols: list[str]) -> DataFrame:
@@ -55,135 +61,127 @@ def document_lines(tables: Tables, pending: DataFrame, cols: list[str]) -> DataF
     ).select(*DOC_KEY, *cols)
 
 
-def _missing_codes(doc_codes: DataFrame, master: DataFrame, code_col: str,
-                   master_col: str, rule: str) -> DataFrame:
-    known = master.select(text_key(master_col).alias("m_code")).distinct()
-    missing = doc_codes.join(known, text_key(doc_codes[code_col]) == known["m_code"], "left_anti")
-    return _errors(missing, rule, code_col)
+def missing_codes(tables: Tables, pending: DataFrame, rules: Sequence[str] = tuple(LINE_CODES)) -> DataFrame:
+    """One row per document, rule and code of its lines that the target's master lacks; NULL counts.
+
+    The codes of all ``rules`` are compared with their masters in one join, whose sides are
+    shuffled as they are, so that adaptive execution can split a code that very many documents use.
+    """
+    columns = {rule: LINE_CODES[rule] for rule in rules}
+    lines = document_lines(tables, pending, [column for column, _ in columns.values()])
+    codes = F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.col(column).cast("string").alias("value"))
+        for rule, (column, _) in columns.items()])
+    codes = lines.select(*DOC_KEY, F.explode(codes).alias("code")).select(*DOC_KEY, "code.*").distinct()
+    known = reduce(DataFrame.unionByName, [
+        tables.target(master).select(F.lit(rule).alias("m_rule"), text_key(column).alias("m_code"))
+        for rule, (column, master) in columns.items()])
+    return codes.join(
+        known, (codes["rule"] == known["m_rule"]) & (text_key(codes["value"]) == known["m_code"]), "left_anti")
 
 
 def missing_items(tables: Tables, pending: DataFrame) -> DataFrame:
     """One row per (document, item code) that the target item master lacks; NULL counts."""
-    codes = document_lines(tables, pending, ["item_code"]).distinct()
-    return _missing_codes(codes, tables.target("articles"), "item_code", "item_code", "missing_item")
+    return missing_codes(tables, pending, ["missing_item"])
 
 
 def missing_warehouses(tables: Tables, pending: DataFrame) -> DataFrame:
     """One row per (document, warehouse code) that the target warehouse master lacks."""
-    codes = document_lines(tables, pending, ["warehouse_code"]).distinct()
-    return _missing_codes(
-        codes, tables.target("warehouses"), "warehouse_code", "warehouse_code", "missing_warehouse"
-    )
+    return missing_codes(tables, pending, ["missing_warehouse"])
 
 
-def _source_names(tables: Tables) -> DataFrame:
-    return (
-        tables.source("customers")
-        .filter(F.col("legal_name").isNotNull())
-        .select(text_key("customer_code").alias("s_code"), text_key("legal_name").alias("name_key"))
-        .distinct()
-    )
+def customer_matches(tables: Tables, headers: DataFrame) -> DataFrame:
+    """``headers`` with each target customer that carries their customer's legal name.
 
+    Names are equal up to trailing spaces; case and leading spaces count, and a NULL name matches
+    nothing. A header without a match keeps one row or more with a NULL ``target_code``. Adds
+    ``in_source`` (the source customer master has the code), ``target_code``, ``chosen_code`` (the
+    greatest of the header's target codes) and ``unmatched`` (a header of this document has none).
 
-def customer_candidates(tables: Tables) -> DataFrame:
-    """Pairs (source code key, target customer code) whose legal names are equal.
-
-    Equality ignores trailing spaces only; case and leading spaces count, and a NULL name
-    matches nothing.
+    Names are looked up for the headers' own customers, so namesakes that no document refers to
+    are never paired.
     """
-    tgt = (
-        tables.target("customers")
-        .filter(F.col("legal_name").isNotNull())
-        .select(text_key("legal_name").alias("name_key"), F.col("customer_code").alias("target_code"))
-        .distinct()
-    )
-    return _source_names(tables).join(tgt, "name_key").select("s_code", "target_code").distinct()
-
-
-def unmatched_customers(tables: Tables, headers: DataFrame) -> DataFrame:
+    source = tables.source("customers").select(
+        text_key("customer_code").alias("s_code"), text_key("legal_name").alias("s_name"))
+    target = tables.target("customers").filter(F.col("legal_name").isNotNull()).select(
+        text_key("legal_name").alias("t_name"), F.col("customer_code").alias("target_code"))
+    found = headers.join(source, text_key(headers["customer_code"]) == source["s_code"], "left")
+    found = found.join(target, found["s_name"] == target["t_name"], "left").select(
+        *headers.columns, F.col("s_code").isNotNull().alias("in_source"), "target_code")
+    # One shuffle by document serves both windows.
+    chosen = F.max("target_code").over(Window.partitionBy(*HEADER_KEY))
+    found = found.repartition(*DOC_KEY).withColumn("chosen_code", chosen)
+    found = found.withColumn("unmatched", F.max(F.col("chosen_code").isNull()).over(Window.partitionBy(*DOC_KEY)))
+    return found.filter(F.col("target_code").isNotNull() | F.col("chosen_code").isNull())
+
+
+def _customer_rule() -> Column:
+    """The rule that a header without a target customer breaks, else NULL."""
+    return F.when(F.col("chosen_code").isNull(), F.when(
+        F.col("in_source"), F.lit("customer_not_in_target")).otherwise(F.lit("source_customer_missing")))
+
+
+def unmatched_customers(matches: DataFrame) -> DataFrame:
     """Documents whose customer is missing from the source master, or whose legal name no
-    target customer carries. At most one row per document."""
-    src_codes = tables.source("customers").select(text_key("customer_code").alias("s_code")).distinct()
-    cond = text_key(headers["customer_code"]) == src_codes["s_code"]
-    no_source = headers.join(src_codes, cond, "left_anti")
-    known = headers.join(src_codes, cond, "left_semi")
-    matched = customer_candidates(tables).select("s_code").distinct()
-    no_target = known.join(matched, text_key(known["customer_code"]) == matched["s_code"], "left_anti")
-    return _errors(no_source, "source_customer_missing", "customer_code").unionByName(
-        _errors(no_target, "customer_not_in_target", "customer_code")
-    )
+    target customer carries. At most one row per header."""
+    bad = matches.filter(F.col("chosen_code").isNull()).select(
+        *HEADER_KEY, _customer_rule().alias("rule"), F.col("customer_code").alias("value"))
+    return bad.distinct().select(*ERROR_COLUMNS)
 
 
-def customer_crosswalk(tables: Tables, headers: DataFrame, unmatched: DataFrame) -> DataFrame:
+def customer_crosswalk(matches: DataFrame) -> DataFrame:
     """Source customer code → greatest candidate target code, with the number of candidates."""
-    docs = join_same(headers, unmatched.select(*DOC_KEY), DOC_KEY, "left_anti")
-    cands = customer_candidates(tables)
-    joined = docs.join(cands, text_key(docs["customer_code"]) == cands["s_code"], "inner")
-    return joined.groupBy(*DOC_KEY, F.col("customer_code").alias("source_customer_code")).agg(
+    known = matches.filter(~F.col("unmatched"))
+    return known.groupBy(*DOC_KEY, F.col("customer_code").alias("source_customer_code")).agg(
         F.max("target_code").alias("target_customer_code"),
         F.count_distinct("target_code").cast("int").alias("n_candidates"),
     )
 
 
-def _doc_addresses(tables: Tables, headers: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    docs = join_same(headers, crosswalk.select(*DOC_KEY, "target_customer_code"), DOC_KEY, "inner")
-    src = tables.source("delivery_addresses").select(
-        F.col("address_id").alias("a_id"), F.col("address_code").alias("source_address_code")
-    )
-    return docs.join(src, docs["address_id"] == src["a_id"], "left").drop("a_id")
+def party_checks(tables: Tables, matches: DataFrame) -> DataFrame:
+    """``matches`` with the delivery address of each target customer, and what is wrong with them.
 
-
-def _target_address_keys(tables: Tables) -> DataFrame:
-    return tables.target("delivery_addresses").select(
-        text_key("customer_code").alias("t_cust"),
-        text_key("address_code").alias("t_code"),
-        "address_id",
-    )
-
-
-def missing_addresses(tables: Tables, headers: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    Adds ``address_code`` (the source address's code), ``target_address_id`` (an address of the
+    target customer with that code) and the broken ``rule`` with its ``value``, else NULL. Addresses
+    count only for documents whose customers are all matched: an unknown source address gives a
+    NULL value, and a target customer that lacks the address gives that customer's code.
+    """
+    source = tables.source("delivery_addresses").select(
+        F.col("address_id").alias("s_id"), F.col("address_code").alias("address_code"))
+    target = tables.target("delivery_addresses").select(
+        text_key("customer_code").alias("t_customer"), text_key("address_code").alias("t_code"),
+        F.col("address_id").alias("target_address_id"))
+    points = matches.join(source, matches["address_id"] == source["s_id"], "left")
+    points = points.join(
+        target, (text_key(points["target_code"]) == target["t_customer"])
+        & (text_key(points["address_code"]) == target["t_code"]), "left")
+    lacking = ~F.col("unmatched") & F.col("t_code").isNull()
+    rule = F.coalesce(_customer_rule(), F.when(lacking, F.lit("missing_address")))
+    value = F.when(F.col("chosen_code").isNull(), F.col("customer_code")).when(
+        lacking & F.col("address_code").isNotNull(), F.col("target_code"))
+    return points.select(
+        *matches.columns, "address_code", "target_address_id", rule.alias("rule"), value.alias("value"))
+
+
+def party_errors(checks: DataFrame) -> DataFrame:
+    """The customer and address errors of ``party_checks``, each once per document."""
+    return checks.filter(F.col("rule").isNotNull()).select(*ERROR_COLUMNS).distinct()
+
+
+def missing_addresses(checks: DataFrame) -> DataFrame:
     """An unknown source address (NULL value), or each candidate target customer that
     lacks the document's address code (the candidate's code as value)."""
-    docs = _doc_addresses(tables, headers, crosswalk)
-    unknown = docs.filter(F.col("source_address_code").isNull())
-    known = docs.filter(F.col("source_address_code").isNotNull())
-    cands = customer_candidates(tables)
-    per_cand = known.join(cands, text_key(known["customer_code"]) == cands["s_code"], "inner")
-    tgt = _target_address_keys(tables).select("t_cust", "t_code").distinct()
-    lacking = per_cand.join(
-        tgt,
-        (text_key(per_cand["target_code"]) == tgt["t_cust"])
-        & (text_key(per_cand["source_address_code"]) == tgt["t_code"]),
-        "left_anti",
-    )
-    return (
-        unknown.select(*DOC_KEY, F.lit("missing_address").alias("rule"), F.lit(None).cast("string").alias("value"))
-        .unionByName(_errors(lacking, "missing_address", "target_code"))
-        .distinct()
-    )
+    return party_errors(checks.filter(F.col("rule") == "missing_address"))
 
 
-def address_crosswalk(tables: Tables, headers: DataFrame, crosswalk: DataFrame,
-                      missing: DataFrame) -> DataFrame:
+def address_crosswalk(checks: DataFrame) -> DataFrame:
     """Source address → greatest target address id of the chosen target customer with the
-    same address code, for documents without address errors."""
-    docs = _doc_addresses(tables, headers, crosswalk)
-    docs = join_same(docs, missing.select(*DOC_KEY), DOC_KEY, "left_anti")
-    tgt = _target_address_keys(tables).groupBy("t_cust", "t_code").agg(
-        F.max("address_id").alias("target_address_id")
-    )
-    joined = docs.join(
-        tgt,
-        (text_key(docs["target_customer_code"]) == tgt["t_cust"])
-        & (text_key(docs["source_address_code"]) == tgt["t_code"]),
-        "inner",
-    )
-    return joined.select(
-        *DOC_KEY,
-        "target_customer_code",
-        F.col("source_address_code").alias("address_code"),
-        "target_address_id",
-    )
+    same address code, for documents without customer or address errors."""
+    wrong = F.max(F.col("rule").isNotNull()).over(Window.partitionBy(*DOC_KEY))
+    right = checks.withColumn("wrong", wrong).filter(~F.col("wrong") & (F.col("target_code") == F.col("chosen_code")))
+    return right.groupBy(*HEADER_KEY, F.col("chosen_code").alias("target_customer_code"), "address_code").agg(
+        F.max("target_address_id").alias("target_address_id")
+    ).select(*DOC_KEY, "target_customer_code", "address_code", "target_address_id")
 
 
 def all_errors(*errors: DataFrame) -> DataFrame:
@@ -233,15 +231,18 @@ def error_report(errors: DataFrame) -> DataFrame:
     )
 
 
-def split_valid(flagged: DataFrame, errors: DataFrame) -> DataFrame:
-    """Adds ``accepted``: the document has no error row. Every pending document appears once."""
-    bad = errors.select(*DOC_KEY).distinct().withColumn("has_error", F.lit(True))
-    out = join_same(flagged, bad, DOC_KEY, "left")
-    return out.select(
-        *HEADER_KEY,
-        F.col("has_error").isNull().alias("accepted"),
-        "already_alerted",
-    )
+def decide(checks: DataFrame, line_errors: DataFrame) -> DataFrame:
+    """One row per pending header: ``accepted`` if its document has no error, ``already_alerted``,
+    and the target customer and address that an accepted one gets."""
+    address = F.when(F.col("target_code") == F.col("chosen_code"), F.col("target_address_id"))
+    heads = checks.groupBy(*HEADER_KEY, "already_alerted").agg(
+        F.max("chosen_code").alias("target_customer_code"), F.max(address).alias("target_address_id"),
+        F.max(F.col("rule").isNotNull()).alias("wrong"))
+    heads = heads.withColumn("wrong", F.max("wrong").over(Window.partitionBy(*DOC_KEY)))
+    bad = line_errors.select(*DOC_KEY).distinct().withColumn("bad_line", F.lit(True))
+    return join_same(heads, bad, DOC_KEY, "left").select(
+        *HEADER_KEY, (~F.col("wrong") & F.col("bad_line").isNull()).alias("accepted"), "already_alerted",
+        "target_customer_code", "target_address_id")
 
 
 def rejection_summary(errors: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A :class:`SyncPlan` wires the operators together once. Each property is built on first
 use and reused by every later step, so the discovery and validation plans are declared
-once however many outputs read them. Only the numbered key map is checkpointed, because
-every copy must see the same new numbers.
+once however many outputs read them. The pending headers are checkpointed, because every
+check reads them, and so is the numbered key map, as every copy must see the same numbers.
 """
 
 from __future__ import annotations
@@ -17,9 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsync.operators import alerts, balances, detect, keys, replicate, validate
+from docsync.session import checkpoint_dir
 from docsync.sources.schemas import column_names
 from docsync.sources.tables import Tables
 
+# Steps that a run with many outputs keeps in memory, in the order in which they are built.
+KEPT = ["party_checks", "line_errors", "decisions", "error_report"]
+
 
 @dataclass(frozen=True)
 class SyncConfig:
@@ -44,10 +48,8 @@ class SyncPlan:
     def persist_decisions(self) -> "SyncPlan":
         """Keeps the document-level decisions in memory (spilling to disk) for a run that
         writes many outputs from them. They are deterministic, so a lost block is simply
-        recomputed; only the key map needs a reliable checkpoint."""
-        for name in ("pending", "headers", "unmatched_customers", "customer_crosswalk",
-                     "missing_addresses", "errors", "split", "error_report", "address_crosswalk",
-                     "key_map"):
+        recomputed; the pending headers and the key map have reliable checkpoints."""
+        for name in KEPT:
             self.__dict__[name] = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
@@ -56,9 +58,7 @@ class SyncPlan:
         self.__dict__[step] = rows
 
     def release(self) -> None:
-        for name in ("pending", "headers", "unmatched_customers", "customer_crosswalk",
-                     "missing_addresses", "errors", "split", "error_report", "address_crosswalk",
-                     "key_map"):
+        for name in KEPT:
             if name in self.__dict__:
                 self.__dict__[name].unpersist()
 
@@ -74,7 +74,11 @@ class SyncPlan:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return detect.pending_headers(self.tables, self.pending)
+        """The pending documents as all of the validation reads them: written once."""
+        c = self.config
+        heads = detect.pending_headers(self.tables, c.order_book, c.doc_type, c.match_book)
+        checkpoint_dir(heads.sparkSession)
+        return detect.flag_known_errors(heads, self.tables.target("error_ledger")).checkpoint()
 
     # Validation ----------------------------------------------------------------------
     @cached_property
@@ -85,37 +89,50 @@ class SyncPlan:
     def missing_warehouses(self) -> DataFrame:
         return validate.missing_warehouses(self.tables, self.pending)
 
+    @cached_property
+    def customer_matches(self) -> DataFrame:
+        return validate.customer_matches(self.tables, self.headers)
+
     @cached_property
     def unmatched_customers(self) -> DataFrame:
-        return validate.unmatched_customers(self.tables, self.headers)
+        return validate.unmatched_customers(self.customer_matches)
 
     @cached_property
     def customer_crosswalk(self) -> DataFrame:
-        return validate.customer_crosswalk(self.tables, self.headers, self.unmatched_customers)
+        return validate.customer_crosswalk(self.customer_matches)
+
+    @cached_property
+    def party_checks(self) -> DataFrame:
+        return validate.party_checks(self.tables, self.customer_matches)
 
     @cached_property
     def missing_addresses(self) -> DataFrame:
-        return validate.missing_addresses(self.tables, self.headers, self.customer_crosswalk)
+        return validate.missing_addresses(self.party_checks)
 
     @cached_property
     def address_crosswalk(self) -> DataFrame:
-        return validate.address_crosswalk(
-            self.tables, self.headers, self.customer_crosswalk, self.missing_addresses
-        )
+        return validate.address_crosswalk(self.party_checks)
+
+    @cached_property
+    def line_errors(self) -> DataFrame:
+        return validate.missing_codes(self.tables, self.headers)
 
     @cached_property
     def errors(self) -> DataFrame:
-        return validate.all_errors(
-            self.missing_items, self.missing_warehouses, self.unmatched_customers, self.missing_addresses
-        )
+        return validate.all_errors(self.line_errors, validate.party_errors(self.party_checks))
 
     @cached_property
     def error_report(self) -> DataFrame:
         return validate.error_report(self.errors)
 
+    @cached_property
+    def decisions(self) -> DataFrame:
+        return validate.decide(self.party_checks, self.line_errors)
+
     @cached_property
     def split(self) -> DataFrame:
-        return validate.split_valid(self.flagged, self.errors)
+        """Every pending document, whether it is accepted, and whether it was alerted before."""
+        return self.decisions.drop("target_customer_code", "target_address_id")
 
     # Keys ------------------------------------------------------------------------------
     @cached_property
@@ -125,7 +142,7 @@ class SyncPlan:
 
     @cached_property
     def key_map(self) -> DataFrame:
-        return keys.document_key_map(self.tables, self.split, self.customer_crosswalk, self.address_crosswalk)
+        return keys.document_key_map(self.tables, self.decisions)
 
     # Copies ----------------------------------------------------------------------------
     @cached_property
