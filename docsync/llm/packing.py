@@ -3,7 +3,8 @@
 How many pieces there are of each length is all that a packing needs to know, and that is
 a table of at most ``capacity`` rows however large the corpus is. The bins are therefore
 laid out once, as patterns with a count, and the pieces then take their places by their
-rank among the pieces of equal length:
+rank among the pieces of equal length. Pieces are counted by the tasks that cut them, so
+ranks need no sorting and the token ids move once, when sequences are put together:
 
 1. Pieces of over a third of the capacity share a bin with one other such piece at most.
    They are matched greedily: the largest one takes the largest partner that still fits.
@@ -18,15 +19,18 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from docsync.llm.pretokens import coder
-from docsync.llm.stages import spread, stored
-from docsync.llm.textbatch import chunks
+from docsync.llm.stages import stored
+from docsync.llm.textbatch import chunks, flat_bytes
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, task int, nth long"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0,
@@ -34,11 +38,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     """Each document's tokens and its end id, as one piece, or cut if over ``capacity``.
 
     Only the first piece of a cut document may be shorter than ``capacity``. A null text is
-    an empty one, whose piece is the end id alone. ``ids`` are the piece's token ids and
-    ``ids_crc32`` is their checksum as little-endian unsigned 32-bit numbers.
+    an empty one, whose piece is the end id alone. ``ids`` are the piece's token ids as
+    little-endian numbers of 16 bits, or of 32 if the vocabulary needs them, and ``ids_crc32`` is
+    their checksum as unsigned 32-bit numbers. ``task`` cut ``nth`` pieces of this length before.
+    Store the rows before use: another computation may deal them to other tasks.
     """
+    top = max([end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()])
+    kind = "<u2" if top < 1 << 16 else "<u4"
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = coder(tokenizer)
+        pieces, task = coder(tokenizer), TaskContext.get().partitionId()
+        seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for part in chunks(batch):
                 n, ids = pieces.encode(part.column("text"))
@@ -52,13 +62,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
                              for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
                     at += size
                 doc, k, start, length, crc = map(np.array, zip(*rows, strict=True))
+                by_length = np.argsort(length, kind="stable")
+                same = np.bincount(length, minlength=capacity + 1)
+                nth = np.empty(len(length), np.int64)
+                nth[by_length] = np.arange(len(length)) - np.repeat(np.cumsum(same) - same, same)
+                nth += seen[length]
+                seen += same
                 # The pieces follow each other without gaps, so their ids are one run, cut at the ends.
-                ends = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
+                ids = ids.astype(kind)
+                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32) * ids.itemsize
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(doc)), pa.array(k, pa.int32()),
                      pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
-                     pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32)))],
-                    names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                     pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(ids)]),
+                     pa.array(np.full(len(length), task), pa.int32()), pa.array(nth)],
+                    names=["doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "nth"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(cut, PIECES)
@@ -144,33 +162,29 @@ def places(bins: list[tuple[int, list[tuple[int, int]]]]) -> dict[str, np.ndarra
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """``pieces`` (doc_id, piece, length, ...) with sequence_id and offset.
+    """Stored ``token_pieces`` with sequence_id and offset in place of task and nth.
 
     Sequences hold ``capacity`` tokens at most and have no gaps. Only the number of pieces
-    of each length reaches the driver. Ranks are counted within buckets, so a length that
-    very many pieces share is numbered by many tasks.
+    of each length reaches the driver. The number of pieces per length and task is a small
+    table of its own, whose measured size lets Spark choose how to join it to the pieces.
     """
-    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    earlier = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
+    tally = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
+    tally = stored(tally.withColumn("earlier", earlier), "lengths")
+    counts = {r["length"]: r["n"] for r in tally.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     table = places(layout(counts, capacity))
-    bucketed = pieces.withColumn("__bucket", spread("doc_id", "piece", df=pieces))
-    before = bucketed.groupBy("length", "__bucket").agg(F.count("*").alias("__n")).withColumn(
-        "__before", F.sum("__n").over(Window.partitionBy("length").orderBy("__bucket")) - F.col("__n")).drop("__n")
-    place = Window.partitionBy("length", "__bucket").orderBy("doc_id", "piece", "ids_crc32")
-    ranked = bucketed.withColumn("__rank", F.row_number().over(place) - 1).join(before, ["length", "__bucket"])
-    ranked = ranked.select(*pieces.columns, (F.col("__rank") + F.col("__before")).alias("sequence_id"),
-                           F.lit(0).cast("long").alias("offset"))
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = (table["length"] << 44) + table["rank"]
-        for batch in batches:
-            length, rank = (batch.column(c).to_numpy() for c in ("length", "sequence_id"))
-            run = np.searchsorted(order, (length << 44) + rank, side="right") - 1
-            ahead, each = rank - table["rank"][run], table["each"][run]
-            sequence, offset = table["sequence"][run] + ahead // each, table["offset"][run] + ahead % each * length
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-2], pa.array(sequence), pa.array(offset)], names=batch.schema.names)
 
-    return ranked.mapInArrow(settle, ranked.schema)
+    @F.pandas_udf("sequence_id long, offset long")
+    def settle(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        run = np.searchsorted((table["length"] << 44) + table["rank"], (length << 44) + rank, side="right") - 1
+        ahead, each = rank - table["rank"][run], table["each"][run]
+        return pd.DataFrame({"sequence_id": table["sequence"][run] + ahead // each,
+                             "offset": table["offset"][run] + ahead % each * length})
+
+    ranked = pieces.join(tally.drop("n"), ["length", "task"])
+    kept = [c for c in pieces.columns if c not in ("task", "nth")]
+    return ranked.withColumn("place", settle("length", F.col("nth") + F.col("earlier"))).select(*kept, "place.*")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
@@ -183,6 +197,21 @@ def sequences(packed: DataFrame) -> DataFrame:
     and ``pieces``, which says from where in which document the ids at each offset come."""
     names = ["offset", "length", "doc_id", "piece", "start"]
     parts = F.sort_array(F.collect_list(F.struct(*names, "ids")))
-    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.flatten("parts.ids").alias("ids"),
+    joined = packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.col("parts.ids").alias("ids"), F.aggregate(
+            "parts.length", F.lit(0).cast("long"), lambda total, n: total + n).alias("length"),
         F.transform("parts", lambda p: F.struct(*[p[c].alias(c) for c in names])).alias("pieces"))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                data, _ = flat_bytes(batch.column("ids").flatten())
+                ends = np.concatenate([[0], np.cumsum(batch.column("length").to_numpy())]).astype(np.int32)
+                ids = data.view(f"<u{len(data) // ends[-1]}").astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("sequence_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)),
+                     batch.column("pieces")], names=["sequence_id", "ids", "pieces"])
+
+    schema = joined.withColumn("ids", F.array().cast("array<int>")).drop("length").schema
+    return joined.mapInArrow(unpack, schema)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from docsync.session import fresh_work_dir
 
@@ -17,9 +16,3 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = fresh_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def spread(*cols: str, df: DataFrame):
-    """A bucket number from the given columns, as many buckets as shuffle partitions."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n)).cast("int")
