@@ -49,8 +49,8 @@ def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
     length, and lists what the shards hold."""
     docs, cells = documents(spark, folder), 32
     dimensions = {
-        "lang": F.pmod(F.xxhash64("lang"), F.lit(cells)),
-        "source": F.pmod(F.xxhash64("source"), F.lit(cells)),
+        "lang": sharding.ordered_cells(docs, "lang", cells),
+        "source": sharding.ordered_cells(docs, "source", cells),
         "length": F.least(F.floor(2 * F.log2(1 + F.octet_length("text"))), F.lit(cells - 1)),
     }
     sharded, path = sharding.curve_shards(docs, 24, dimensions), fresh_work_dir(spark, "shards")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docsync.functions.sequence import number_rows
 from docsync.llm.stages import stored
 
 
@@ -57,6 +58,24 @@ def hilbert_index(point: list[Column], bits: int) -> Column:
     return F.aggregate(levels, state, step, gray)
 
 
+def ordered_cells(docs: DataFrame, column: str, cells: int) -> Column:
+    """The cell, from 0 to ``cells`` - 1, of each value of ``column``; null counts as 0.
+
+    Cells rise with the values and hold equally many distinct ones, so neighbouring cells hold
+    neighbouring values and the smallest and greatest value of a file tell what it may contain.
+    Only the values at which cells start, fewer than ``cells``, reach the driver.
+    """
+    values = docs.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
+    numbered = number_rows(values, ["value"])
+    total = max(numbered.count(), 1)
+    own, before = (F.floor((F.col("seq") - back) * cells / total) for back in (1, 2))
+    starts = numbered.filter((F.col("seq") > 1) & (own != before)).select("value", own.alias("cell"))
+    found = F.when(F.col(column).isNull(), 0)
+    for start in starts.orderBy(F.desc("value")).collect():
+        found = found.when(F.col(column) >= F.lit(start["value"]), start["cell"])
+    return found.otherwise(0)
+
+
 def stored_size(text: Column) -> Column:
     """UTF-8 bytes of the text, none for null, plus 8."""
     return (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long")
