@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsync.llm.stages import stored
-from docsync.llm.textbatch import mixed
-from docsync.llm.windows import CHECK, HASH, covered, keep_mask, packed, repeated_ranges, super_runs
+from docsync.llm.textbatch import chunks, mixed
+from docsync.llm.windows import CHECK, HASH, covered, keep_mask, packed, part_hashes, repeated_ranges, super_runs
 
 GRAM = 6
 
@@ -55,8 +55,7 @@ def remove_repeats(docs: DataFrame, window: int, id_col: str = "doc_id", text_co
         starts, ends = word_bounds(data, offsets)
         string = np.searchsorted(offsets, starts, side="right") - 1
         at = np.flatnonzero(string[:max(len(starts) - window + 1, 0)] == string[window - 1:])
-        symbols = mixed(data + np.uint64(1))
-        hashes, checks = (h.parts(h.sums(symbols), starts[at], ends[at + window - 1]) for h in (HASH, CHECK))
+        hashes, checks = (part_hashes(h, data, offsets, starts[at], ends[at + window - 1]) for h in (HASH, CHECK))
         order = np.argsort(hashes)
         twin = (hashes[order][1:] == hashes[order][:-1]) & (checks[order][1:] == checks[order][:-1])
         repeated = weights[string[at]] > 1
@@ -66,7 +65,7 @@ def remove_repeats(docs: DataFrame, window: int, id_col: str = "doc_id", text_co
         return covered(string[at], at - np.searchsorted(starts, offsets[:-1])[string[at]], window)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in chunks(whole)):
             rows = []
             for text, ranges in zip(batch.column("text").cast(pa.binary()), batch.column("ranges"), strict=True):
                 words = (text.as_py() or b"").split()

@@ -13,7 +13,7 @@ a passage is copied.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from docsync.llm.textbatch import PowerSums, chunks, mixed, ragged
 
-BUCKETS = 8  # per shuffle partition; a bucket is the unit that a task holds in memory
+BUCKETS = 8  # per shuffle partition; of a bucket, a task holds the strings as bytes only
+PIECE = 1 << 21  # bytes of strings that are worked on at once, which takes many times their size
 PACKED = "bucket int, strings binary, lengths binary, minimisers binary, string binary, doc binary, start binary"
 HASH, CHECK = PowerSums(), PowerSums((0x41C64E6D, 0x19660D35))
 
@@ -91,8 +92,8 @@ def repeated_ranges(texts: DataFrame, pack: Callable[[pa.RecordBatch, int], pa.R
     """(key, ranges) for each text with repeated windows; ``texts`` has columns key and text.
 
     ``pack`` turns a batch of texts into rows of ``PACKED``. ``find(data, offsets, weights)``
-    gets a bucket's distinct strings, those that share a minimiser with another, and how
-    often each occurs. It returns ranges covered by repeated windows: string, first symbol,
+    gets distinct strings of a bucket, those that share a minimiser with another, and how
+    often each occurs; strings with one minimiser come together. It returns ranges covered by repeated windows: string, first symbol,
     end. A string that occurs twice is covered as a whole: ``find`` sees to that as well.
     """
     n = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -108,15 +109,38 @@ def repeated_ranges(texts: DataFrame, pack: Callable[[pa.RecordBatch, int], pa.R
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(rows_of(batches), key=lambda r: r[0]):
-            key, start, stop = in_bucket([r[1:] for r in rows], find)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(start), pa.array(stop)], names=["key", "start", "stop"])
+            for columns in in_bucket([r[1:] for r in rows], find):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "start", "stop"])
 
     sent = texts.mapInArrow(send, PACKED).repartition(n, "bucket").sortWithinPartitions("bucket")
     ranges = sent.mapInArrow(receive, "key long, start long, stop long")
     return ranges.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
 
 
-def in_bucket(rows: list[tuple], find: Callable[..., tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+def pieces(lengths: np.ndarray) -> list[slice]:
+    """Strings of these lengths in order, in slices of about ``PIECE`` bytes."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // PIECE)) + 1
+    return [slice(a, b) for a, b in pairwise([0, *cuts.tolist(), len(lengths)])]
+
+
+def cut_out(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The strings that begin at ``begins``, in a row."""
+    return np.concatenate([data[ragged(begins[p], lengths[p])] for p in pieces(lengths)])
+
+
+def part_hashes(hashes: PowerSums, data: np.ndarray, offsets: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the parts [begin, end) of strings that lie in a row; the parts are in order and
+    each lies in one string."""
+    found = []
+    for p in pieces(np.diff(offsets)):
+        low, high = offsets[p.start], offsets[p.stop]
+        own = slice(*np.searchsorted(begins, [low, high]))
+        found.append(hashes.parts(hashes.sums(mixed(data[low:high] + np.uint64(1))), begins[own] - low, ends[own] - low))
+    return np.concatenate(found)
+
+
+def in_bucket(rows: list[tuple], find: Callable[..., tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The repeated ranges of a bucket as key, start and stop, for some minimisers after the other."""
     expand = zstandard.ZstdDecompressor().decompress
     data = np.frombuffer(b"".join(expand(r[0]) for r in rows), np.uint8)
     lengths, minimisers, string, doc, start = (
@@ -129,17 +153,27 @@ def in_bucket(rows: list[tuple], find: Callable[..., tuple[np.ndarray, ...]]) ->
     _, which, often = np.unique(minimisers, return_inverse=True, return_counts=True)
     places = np.bincount(string, minlength=len(lengths))
     chosen = np.flatnonzero((often[which] > 1) | (places > 1))
-    lengths, begins, places = lengths[chosen], (ends - lengths)[chosen], places[chosen]
-    data = data[ragged(begins, lengths)]
+    chosen = chosen[np.argsort(which[chosen], kind="stable")]
+    piece = (np.cumsum(np.bincount(which[chosen], lengths[chosen])) // PIECE)[which[chosen]]
+    for own in np.split(chosen, np.flatnonzero(np.diff(piece)) + 1):
+        yield in_strings(data, (ends - lengths)[own], lengths[own], places[own], own, (string, doc, start), find)
+
+
+def in_strings(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray, places: np.ndarray, numbers: np.ndarray,
+               stands: tuple[np.ndarray, ...], find: Callable[..., tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Repeated ranges in the strings with these ``numbers``, wherever they stand: ``stands`` has the
+    number of a string, a text's key and the string's first symbol there for each place."""
+    data = cut_out(data, begins, lengths)
     offsets = np.concatenate([[0], np.cumsum(lengths)])
-    hashes = HASH.parts(HASH.sums(mixed(data + np.uint64(1))), offsets[:-1], offsets[1:])
+    hashes = part_hashes(HASH, data, offsets, offsets[:-1], offsets[1:])
     _, example, same = np.unique(hashes, return_index=True, return_inverse=True)
-    data = data[ragged(offsets[example], lengths[example])]
+    data = cut_out(data, offsets[example], lengths[example])
     offsets = np.concatenate([[0], np.cumsum(lengths[example])])
     of, first, end = find(data, offsets, np.bincount(same, places, len(example)).astype(np.int64))
     # Each place of a string is covered where the string is.
-    final = np.full(int(which.size), -1)
-    final[chosen] = same
+    string, doc, start = stands
+    final = np.full(int(string.max(initial=-1)) + 1, -1)
+    final[numbers] = same
     found = final[string] >= 0
     string, doc, start = final[string[found]], doc[found], start[found]
     low, high = np.searchsorted(of, string), np.searchsorted(of, string, side="right")

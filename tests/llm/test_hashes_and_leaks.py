@@ -13,10 +13,11 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docsync.llm import contamination, divergence, repeated_words, sharding
+from docsync.llm import contamination, divergence, repeated_words, sharding, windows
 from docsync.llm.pretokens import PieceCoder
 from docsync.llm.textbatch import PowerSums, mixed
 
@@ -112,3 +113,30 @@ def test_columns_named_like_the_operators_own_are_replaced(spark):
     assert judged.select("quality.n_words").agg(F.max("n_words")).first()[0] == 58
     sharded = sharding.curve_shards(docs, 3, {"length": F.lit(1)})
     assert {r.shard for r in sharded.select("shard", "slot").collect()} == {0, 1, 2}
+
+
+def test_a_large_bucket_is_searched_in_pieces(monkeypatch):
+    """The memory that a bucket takes does not grow with it: its strings come in pieces, those with
+    one minimiser together, and the pieces find what the whole finds."""
+    strings = [f"made up {i % 700} text".encode() for i in range(1000)]
+    lengths = np.array(list(map(len, strings)))
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    minimisers = np.arange(1000, dtype=np.uint64) % np.uint64(350)
+    row = (zstandard.compress(b"".join(strings)), lengths.tobytes(), minimisers.tobytes(), *[np.arange(1000).tobytes()] * 3)
+    sizes = []
+
+    def find(data, offsets, weights):
+        sizes.append(len(data))
+        string = np.flatnonzero(weights > 1)
+        return string, np.zeros_like(string), np.diff(offsets)[string]
+
+    def found():
+        return sorted(r for columns in windows.in_bucket([row], find) for r in zip(*[c.tolist() for c in columns], strict=True))
+
+    whole, data = found(), np.frombuffer(b"".join(strings), np.uint8)
+    hashes = windows.part_hashes(windows.HASH, data, offsets, offsets[:-1], offsets[1:])
+    monkeypatch.setattr(windows, "PIECE", 500)
+    sizes.clear()
+    assert found() == whole and len(whole) == 600
+    assert max(sizes) <= 600
+    assert (windows.part_hashes(windows.HASH, data, offsets, offsets[:-1], offsets[1:]) == hashes).all()
