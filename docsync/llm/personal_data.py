@@ -5,10 +5,11 @@ generators propose more spans, which may overlap: other long numbers, values ass
 name, and quoted or very long strings as credentials have them. Numbers written or announced
 as phone or social security numbers and values assigned to a name such as "token" are always
 reported as well. Gradient-boosted trees score what is left in doubt, by the format of the
-span and by what stands before it. They are trained here, on a bounded sample of the corpus:
-the spans above are the examples to find; dates, parts of words, and numbers that are too long
-or fail their format's test are the ones to leave. The threshold is calibrated on held-out
-spans of the looser generators, as the lowest one with the wanted precision.
+span and by what stands before it. They are trained here, on all spans of the corpus that are
+known: the spans above are the examples to find; dates, parts of words, and numbers that are too
+long or fail their format's test are the ones to leave. The threshold is the lowest one with the
+wanted precision over all known spans of the looser generators, each scored by trees that were
+trained on the other half of the spans.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from math import log2
 
 import pandas as pd
@@ -28,8 +30,8 @@ from pyspark.sql import functions as F
 from docsync.llm.stages import stored
 
 KINDS = ("email", "ip", "card", "phone", "secret", "number")
-SAMPLE = 20_000  # candidates that the trees are trained and calibrated on
 PRECISION = 0.99
+STEPS = 1000  # of the scores, among which the threshold is found
 
 # A match starts where its run of characters does, so no run is scanned more than once.
 EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -153,22 +155,24 @@ def candidates(text: str) -> Iterator[tuple]:
 def chosen_candidates(found: DataFrame) -> DataFrame:
     """The candidates that are known to be personal or that the trained trees select, with a score."""
     known = found.filter("base or label = 1").select("key", "kind", "start", "stop", "base", F.lit(1.0).alias("score"))
-    labelled = found.filter("label is not null").withColumn("order", F.xxhash64("key", "start", "kind"))
-    sample = stored(labelled.orderBy("order", "key", "start", "stop").limit(SAMPLE).select(
+    labelled = found.filter("label is not null").select(
         array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"), "base",
-        (F.pmod("order", F.lit(10)) < 7).alias("train")), "candidate-sample")
-    if sample.filter("train").agg(F.count_distinct("label")).first()[0] < 2:
+        F.pmod(F.xxhash64("key", "start", "kind"), F.lit(2)).alias("half"))
+    if labelled.groupBy("half").agg(F.count_distinct("label").alias("n")).filter("n = 2").count() < 2:
         return known
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(sample.filter("train"))
-    score = vector_to_array("probability")[1]
-    held = model.transform(sample.filter("not train and not base")).select(score.alias("score"), "label").toPandas()
-    held = held.sort_values("score", ascending=False, kind="stable")
-    precise = held["label"].expanding().mean() >= PRECISION
-    # All rows with a score of the threshold are selected, so only the last of equal scores counts.
-    precise &= held["score"] != held["score"].shift(-1)
-    threshold = held["score"][precise].min() if precise.any() else 2.0
-    more = model.transform(found.filter("label is null").withColumn("features", array_to_vector("features")))
-    more = more.select("key", "kind", "start", "stop", "base", score.alias("score")).filter(F.col("score") >= float(threshold))
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1)
+    step = F.floor(vector_to_array("probability")[1] * STEPS)
+    scored = reduce(DataFrame.unionByName, [
+        trees.fit(labelled.filter(F.col("half") != half)).transform(labelled.filter((F.col("half") == half) & ~F.col("base")))
+        for half in (0, 1)])
+    counts = scored.groupBy(step.alias("step")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).toPandas()
+    counts = counts.sort_values("step", ascending=False)
+    precise = counts["right"].cumsum() / counts["n"].cumsum() >= PRECISION
+    if not precise.any():
+        return known
+    more = trees.fit(labelled).transform(found.filter("label is null").withColumn("features", array_to_vector("features")))
+    more = more.filter(step >= int(counts["step"][precise].min())).select(
+        "key", "kind", "start", "stop", "base", vector_to_array("probability")[1].alias("score"))
     return known.unionByName(more)
 
 
