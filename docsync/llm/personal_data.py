@@ -6,10 +6,10 @@ name, and quoted or very long strings as credentials have them. Numbers written
 as phone or social security numbers and values assigned to a name such as "token" are always
 reported as well. Gradient-boosted trees score what is left in doubt, by the format of the
 span and by what stands before it. They are trained here, on all spans of the corpus that are
-known: the spans above are the examples to find; dates, parts of words, and numbers that are too
-long or fail their format's test are the ones to leave. The threshold is the lowest one with the
-wanted precision over all known spans of the looser generators, each scored by trees that were
-trained on the other half of the spans.
+known, which also place the borders between values: the spans above are the examples to find;
+dates, parts of words, and numbers that are too long or fail their format's test are the ones to
+leave. The threshold is the lowest one with the wanted precision over all known spans of the
+looser generators, each scored by trees that were trained on the other half of the spans.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from math import log2
+from math import isqrt, log2
 
 import pandas as pd
 import pyarrow as pa
@@ -158,9 +158,11 @@ def chosen_candidates(found: DataFrame) -> DataFrame:
     labelled = found.filter("label is not null").select(
         array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label"), "base",
         F.pmod(F.xxhash64("key", "start", "kind"), F.lit(2)).alias("half"))
-    if labelled.groupBy("half").agg(F.count_distinct("label").alias("n")).filter("n = 2").count() < 2:
+    halves = labelled.groupBy("half").agg(F.count_distinct("label").alias("labels"), F.count("*").alias("n")).collect()
+    if [h.labels for h in halves] != [2, 2]:
         return known
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1)
+    # Trees place the borders between values by as many rows as the square of their bins: by all of them here.
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1, maxBins=max(32, isqrt(sum(h.n for h in halves)) + 1))
     step = F.floor(vector_to_array("probability")[1] * STEPS)
     scored = reduce(DataFrame.unionByName, [
         trees.fit(labelled.filter(F.col("half") != half)).transform(labelled.filter((F.col("half") == half) & ~F.col("base")))
