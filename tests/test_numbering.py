@@ -1,9 +1,42 @@
 """Gap-free numbering with one group holding a third of all rows."""
 
+import datetime as dt
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from docsync.functions.sequence import number_rows
+from docsync.plans.plan import SyncConfig, SyncPlan
+from docsync.sources.tables import Tables
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """A session set up for large tables."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_few_numbered_rows_are_in_few_partitions(spark, many_partitions):
+    """Every reader starts a task for each partition, whatever it holds."""
+    numbered = number_rows(spark.range(100).selectExpr("id % 2 as grp", "id as no"), ["no"], ["grp"])
+    assert numbered.rdd.getNumPartitions() <= 8
+    assert sorted((r.grp, r.no, r.seq) for r in numbered.collect()) == [(g, 2 * k + g, k + 1) for g in (0, 1) for k in range(50)]
+
+
+def test_kept_decisions_are_in_few_partitions(spark, many_partitions):
+    plan = SyncPlan(Tables({}), SyncConfig(dt.datetime(2024, 1, 1), "a@example.test"))
+    steps = ["headers", "party_checks", "line_errors", "decisions", "error_report"]
+    for k, step in enumerate(steps):
+        plan.use_written(step, spark.range(100).groupBy("id").count().selectExpr("id", f"count + {k} as n"))
+    plan.keep_decisions()
+    for k, step in enumerate(steps[1:], 1):
+        rows = getattr(plan, step)
+        assert rows.rdd.getNumPartitions() <= 8, step
+        assert {(r.id, r.n) for r in rows.collect()} == {(i, k + 1) for i in range(100)}
 
 
 @settings(max_examples=5, deadline=None)
