@@ -2,6 +2,7 @@
 
 import datetime as dt
 import tempfile
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,3 +66,20 @@ def test_events_hold_failures_and_rejections(spark):
     assert store.events().count() == 0
     store.record_failure("broken", dt.datetime(2024, 1, 1), "x" * 10_000)
     assert store.events().select("run_id", "event", F.length("detail")).collect() == [("broken", "failed", 10_000)]
+
+
+def test_overlapping_runs_work_at_the_same_time(spark, monkeypatch):
+    """Both runs write before either commits, and each commits what it wrote."""
+    together, committed = Barrier(2, timeout=60), []
+
+    class Run:
+        def __init__(self, store, config, run_id):
+            self.run_id = run_id
+
+        def stage(self):
+            together.wait()
+
+    monkeypatch.setattr(upkeep, "SyncRun", Run)
+    monkeypatch.setattr(upkeep, "run_sync", lambda store, config, run_id, started: committed.append((run_id, started.run_id)))
+    monkeypatch.setattr(upkeep, "taken_by", lambda pending, store: committed)
+    assert upkeep.sync_overlapping_runs(spark, data_dir("odd")) == [("r1", "r1"), ("r2", "r2")]
